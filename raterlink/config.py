@@ -59,3 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "step"):
+    """Write ``df`` as a parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage of iterative jobs like ``checkpoint`` does, but the
+    re-read table carries neither the old plan nor its inferred constraints,
+    which otherwise compound from one iteration to the next, and Spark sees
+    its real size when planning joins.  The write is atomic per job, so a lost
+    executor only re-runs its tasks.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
