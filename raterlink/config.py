@@ -47,6 +47,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private
+        # temporary folder is as reachable as any other there.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="raterlink-ckpt-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder shared by all executors"

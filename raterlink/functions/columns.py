@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from raterlink.config import TRAIN_MD5_BOUND
 
-# Stands in for a missing rating time when "latest rated_at" decides a tie,
-# so that a null time sorts before every real one.
-EARLIEST = F.lit("0001-01-01 00:00:00").cast("timestamp")
+def earliest() -> Column:
+    """Stands in for a missing time when "latest" decides a tie, so null sorts first."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
 def split_key(user_col: str = "user_id", product_col: str = "product_id") -> Column:
@@ -27,7 +27,7 @@ def latest_rating_order() -> Column:
     """Ordering key of a rating row: seq, then rated_at (null earliest), then rating."""
     return F.struct(
         F.col("seq").alias("seq"),
-        F.coalesce(F.col("rated_at"), EARLIEST).alias("rated_key"),
+        F.coalesce(F.col("rated_at"), earliest()).alias("rated_key"),
         F.col("rating").alias("rating"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raterlink.config import RATED_THRESHOLD
-from raterlink.functions.columns import EARLIEST, is_train
+from raterlink.functions.columns import earliest, is_train
 
 
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     winner = F.max(
         F.struct(
             F.col("seq"),
-            F.coalesce(F.col("rated_at"), EARLIEST).alias("rated_key"),
+            F.coalesce(F.col("rated_at"), earliest()).alias("rated_key"),
             F.col("rating"),
             F.col("rated_at"),
         )
