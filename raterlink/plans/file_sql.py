@@ -59,15 +59,17 @@ SELECT file_name, count(*) AS lines,
 FROM k GROUP BY file_name
 """
 
-CATALOG_LINES_CTE = r"""
-l AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS t FROM catalog_lines),
-f AS (
+def catalog_lines_cte(l: str = "l", f: str = "f", k: str = "k") -> str:
+    """Catalog lines parsed as CSV with quotes; names the CTEs as given."""
+    return r"""
+{l} AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS t FROM catalog_lines),
+{f} AS (
   SELECT *, strpos(t, ',') AS c1,
          CASE WHEN strpos(t, ',') > 0 THEN t[1:strpos(t, ',') - 1] ELSE t END AS id_text,
          substr(t, strpos(t, ',') + 1) AS rest
-  FROM l
+  FROM {l}
 ),
-k AS (
+{k} AS (
   SELECT *,
     CASE WHEN t = '' THEN 'empty'
          WHEN t = 'productId,product' THEN 'header'
@@ -78,9 +80,12 @@ k AS (
     CASE WHEN c1 = 0 THEN NULL
          WHEN starts_with(rest, '"') THEN replace(regexp_extract(rest, '^"((?:[^"]|"")*)"', 1), '""', '"')
          ELSE split_part(rest, ',', 1) END AS name
-  FROM f
+  FROM {f}
 )
-"""
+""".format(l=l, f=f, k=k)
+
+
+CATALOG_LINES_CTE = catalog_lines_cte()
 
 CATALOG_INGEST_SQL = "WITH " + CATALOG_LINES_CTE + """
 SELECT product_id, name FROM (
@@ -115,3 +120,56 @@ SELECT file_name, row_no, CAST(pos AS INTEGER) AS col_no, rating FROM (
   ) v
 ) c WHERE rating <> 0.0
 """
+
+
+def _lines_split_cte() -> str:
+    return RATING_LINES_CTE + """,
+c AS (SELECT user_id, product_id, rating FROM current),
+labelled AS (
+  SELECT user_id, product_id, rating,
+         substr(md5(concat(CAST(user_id AS VARCHAR), ':', CAST(product_id AS VARCHAR))), 1, 8) < 'b3333333' AS is_train
+  FROM c
+),
+train AS (SELECT user_id, product_id, rating FROM labelled WHERE is_train),
+test AS (SELECT user_id, product_id, rating FROM labelled WHERE NOT is_train)
+"""
+
+
+def _neighbor_sql(tail: str) -> str:
+    from raterlink.plans.neighbor_sql import CANDIDATES_CTE, SIMILARITY_CTE
+
+    return "WITH " + _lines_split_cte() + "," + SIMILARITY_CTE + "," + CANDIDATES_CTE + tail
+
+
+MATRIX_ROUNDTRIP_SQL = "WITH " + RATING_LINES_CTE + """
+SELECT user_id, product_id, rating FROM current WHERE rating <> 0.0
+"""
+
+def _neighbor_ctes() -> str:
+    from raterlink.plans.neighbor_sql import CANDIDATES_CTE, SIMILARITY_CTE
+
+    # the catalog CTE of the candidates block reads products; here names come from catalog lines
+    return _lines_split_cte() + "," + SIMILARITY_CTE + "," + CANDIDATES_CTE.split("catalog AS (")[0].rstrip().rstrip(",")
+
+
+NEIGHBOR_RECOMMEND_JOB_SQL = "WITH " + _neighbor_ctes() + "," + catalog_lines_cte("cl", "cf", "ck") + """,
+names AS (
+  SELECT product_id, name FROM (
+    SELECT product_id, name, row_number() OVER (PARTITION BY product_id ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM ck WHERE kind = 'product'
+  ) r WHERE rn = 1
+)
+SELECT t.user_id, t.rank, t.product_id, t.score, names.name
+FROM top5 t LEFT JOIN names ON names.product_id = t.product_id
+"""
+
+def _sweep_sql() -> str:
+    from raterlink.plans.neighbor_sql import NEIGHBORHOOD_SWEEP_SQL
+
+    return NEIGHBORHOOD_SWEEP_SQL.split("ks AS (", 1)[1]
+
+
+NEIGHBOR_EVALUATION_JOB_SQL = (
+    "WITH " + _lines_split_cte() + "," + __import__("raterlink.plans.neighbor_sql", fromlist=["x"]).SIMILARITY_CTE
+    + ",\nks AS (" + _sweep_sql()
+)
