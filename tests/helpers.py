@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import duckdb
@@ -22,7 +23,10 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return str({k: _norm(x) for k, x in v.asDict().items()})
     if isinstance(v, pd.Timestamp):
-        return str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        return str(v.date()) if v == v.normalize() else str(v)
+    if isinstance(v, datetime.date):
+        return str(v)
     return v
 
 
