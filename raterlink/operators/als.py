@@ -213,7 +213,8 @@ def fit(
         with_sums = _checkpoint(product_step(nonzero, col_keys, users, reg, rank, True, user_stats))
         items = with_sums.select("g", "i", *fcols(rank))
         item_stats = _checkpoint(gram_stats(items, rank, reg))
-        curve_parts.append(_checkpoint(_iteration_rmse(t, with_sums, user_stats, item_stats, counts, rank)))
+        # one tiny aggregate per iteration over written tables; evaluated together at the end
+        curve_parts.append(_iteration_rmse(t, with_sums, user_stats, item_stats, counts, rank))
     curve = curve_parts[0]
     for part in curve_parts[1:]:
         curve = curve.unionByName(part)
