@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults of the neighbourhood recommender: minimum number of co-rated
 # products for an edge, neighbours kept per user, list length, and the
@@ -33,51 +37,55 @@ INIT_MOD = 101
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, as the session names it.
+    """The shared folder for intermediate tables, as the session names it.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint``, which
-    needs a folder every executor can reach.  It is taken from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); the
-    library never picks a machine-local folder by itself.
+    It comes from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``
+    and must be reachable by every executor.  Where neither is set, a session
+    on a local master gets a temporary folder, since driver and tasks are one
+    process there; on a cluster this is an error.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; a private
-        # temporary folder is as reachable as any other there.
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="raterlink-ckpt-"))
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a folder shared by all executors"
-    )
+    if conf is None:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by all executors"
+            )
+        conf = tempfile.mkdtemp(prefix="raterlink-ckpt-")
+    spark.sparkContext.setCheckpointDir(conf)
+    return spark.sparkContext.getCheckpointDir() or conf
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for a job's own outputs."""
-    import uuid
-
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str = "step"):
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint folder and read it back.
 
     This cuts the lineage of iterative jobs like ``checkpoint`` does, but the
     re-read table carries neither the old plan nor its inferred constraints,
     which otherwise compound from one iteration to the next, and Spark sees
     its real size when planning joins.  The write is atomic per job, so a lost
-    executor only re-runs its tasks.
+    executor only re-runs its tasks.  ``discard`` removes the table again.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._scratch_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` wrote, once nothing reads them any more."""
+    for table in tables:
+        path = table.__dict__.pop("_scratch_path", None)
+        if path:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
