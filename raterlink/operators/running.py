@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raterlink.config import materialize
+
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` among rows with a strictly smaller ``order_col``."""
     per_key = df.groupBy(order_col).agg(F.max(value_col).alias("_kmax"))
-    parted = per_key.repartitionByRange(order_col).select(
-        order_col, "_kmax", F.spark_partition_id().alias("_part")
-    )
+    # written once: planned twice, the sort would be sampled twice and cut differently
+    parted = materialize(per_key.orderBy(order_col).select("*", F.spark_partition_id().alias("_part")), "ordered")
     local = parted.select(
         order_col,
         "_part",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raterlink.config import MIN_COMMON, NEIGHBORS, TOP_N
 from raterlink.operators import clean, neighborhood, reports, similarity, updates
-from raterlink.operators.running import prefix_max_before
+from raterlink.operators.events import late_rows
 from raterlink.sources import tables
 
 
@@ -97,14 +97,8 @@ def merged_ratings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_ratings(spark: SparkSession, d: str) -> DataFrame:
-    """Rows more than a day behind the newest rating time of all earlier-loaded rows."""
-    rows = _raw(spark, d).where(F.col("rated_at").isNotNull()).select(
-        "user_id", "product_id", "rating", "seq", "rated_at"
-    ).distinct()
-    with_wm = prefix_max_before(rows, "seq", "rated_at", "watermark")
-    return with_wm.where(
-        F.col("watermark").isNotNull() & (F.col("rated_at") < F.col("watermark") - F.expr("INTERVAL 24 HOURS"))
-    ).select("user_id", "product_id", "rating", "seq", "rated_at", "watermark")
+    """Rows more than a day behind the newest first-time rating of all earlier-loaded rows."""
+    return late_rows(tables.read_table(spark, d, "ratings").distinct())
 
 
 def hourly_product_counts(spark: SparkSession, d: str) -> DataFrame:

@@ -141,10 +141,12 @@ SELECT day, rank, product_id, n FROM (
 """
 
 LATE_RATINGS_SQL = """
-WITH e AS (SELECT DISTINCT user_id, product_id, rating, seq, rated_at FROM ratings WHERE rated_at IS NOT NULL),
-k AS (SELECT seq, max(rated_at) AS kmax FROM e GROUP BY seq),
+WITH e AS (SELECT DISTINCT * FROM ratings),
+f AS (SELECT user_id, product_id, min(seq) AS first_seq FROM e GROUP BY ALL),
+m AS (SELECT e.*, CASE WHEN seq = first_seq THEN rated_at END AS mark FROM e JOIN f USING (user_id, product_id)),
+k AS (SELECT seq, max(mark) AS kmax FROM m GROUP BY seq),
 w AS (SELECT seq, max(kmax) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark FROM k)
-SELECT e.user_id, e.product_id, e.rating, e.seq, e.rated_at, w.watermark
-FROM e JOIN w USING (seq)
-WHERE w.watermark IS NOT NULL AND e.rated_at < w.watermark - INTERVAL 24 HOURS
+SELECT m.user_id, m.product_id, m.rating, m.seq, m.rated_at, w.watermark
+FROM m JOIN w USING (seq)
+WHERE m.rated_at < w.watermark - INTERVAL 24 HOURS
 """
