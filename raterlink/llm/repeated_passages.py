@@ -117,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     seeds = digests.join(same_words.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", F.explode("seeds").alias("seed")
     )
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated_seeds")
     per_doc = seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("repeated"))
     parsed = materialize(docs.join(per_doc, "doc_id"), "parsed")
 
@@ -125,7 +125,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         parsed.mapInArrow(lambda batches: _candidate_windows(batches, window), "doc_id long, hash long, start int"),
         "windows",
     )
-    twice = windows.groupBy("hash").count().where("count > 1").select("hash")
+    # a table of its own, so that the join below can split the windows of a common passage
+    twice = materialize(windows.groupBy("hash").count().where("count > 1").select("hash"), "repeated_windows")
     starts = windows.join(twice, "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     cut = (
         parsed.select("doc_id", "text")
