@@ -11,43 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterlink.config import materialize
-from raterlink.llm.languages import identify_languages, learn_languages
+from raterlink.llm.languages import keep_identified, learn_languages
 from raterlink.llm.line_quality import clean_documents
 from raterlink.llm.near_duplicates import keep_one_per_group
 from raterlink.llm.packing import pack_documents
 from raterlink.llm.queries import tokenizer_file
-from raterlink.llm.repeated_passages import remove_repeated_passages
+from raterlink.llm.repeated_passages import cut_repeated_passages
 
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    """``docs`` with another text, and its length where the table has one."""
-    changed = docs.withColumn("text", text)
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with the length of the text as it is now, where the table has one."""
     if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop poor documents, and boilerplate lines from the others."""
-    return _with_text(clean_documents(docs), F.col("text"))
+    return _measured(clean_documents(docs))
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
-    accepted = identify_languages(docs, learn_languages(docs)).where("accepted").select("doc_id")
-    return docs.join(accepted, "doc_id", "left_semi").select(*docs.columns)
+    return keep_identified(docs, learn_languages(docs))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return keep_one_per_group(docs).select(*docs.columns)
+    return keep_one_per_group(docs)
 
 
 def repeated_passage_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that other documents have as well; a document left empty goes."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    joined = docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text != ''")
-    return _with_text(joined, F.coalesce("kept_text", "text")).select(*docs.columns)
+    return _measured(cut_repeated_passages(docs))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,6 +75,20 @@ class LanguageModel:
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
+def keep_identified(docs: DataFrame, samples: dict[str, bytes], least_margin: float = 0.005) -> DataFrame:
+    """The rows that ``identify_languages`` accepts, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(samples)
+        for batch in batches:
+            found = map(model.predict, batch.column("text").to_pylist())
+            yield batch.filter(
+                pa.array([language != UNKNOWN and score >= least_margin for language, score in found], pa.bool_())
+            )
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin: float = 0.005) -> DataFrame:
     """``doc_id, lang_pred, score, accepted`` for every row, from its whole text alone.
 

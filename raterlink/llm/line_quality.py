@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raterlink.config import materialize
+from raterlink.llm.row_ids import with_row_ids
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -95,12 +96,12 @@ def boilerplate_lines(
 ) -> DataFrame:
     """``host, line``: lines that too many of a host's documents contain.
 
-    ``lines`` has ``host, doc_id, line, n_words`` once for each different line of
-    a document.  Too many are more than ``least_documents`` and more than
+    ``lines`` has ``host, row, line, n_words`` once for each different line of
+    a document, ``row`` being the document's.  Too many are more than ``least_documents`` and more than
     ``share`` of the host's documents, counting only documents with at least
     ``own_share`` of their words in lines that are not that common.
     """
-    per_host = lines.groupBy("host").agg(F.approx_count_distinct("doc_id", 0.02).alias("documents"))
+    per_host = lines.groupBy("host").agg(F.approx_count_distinct("row", 0.02).alias("documents"))
     limits = per_host.select("host", F.greatest(F.lit(least_documents), share * F.col("documents")).alias("limit"))
 
     def common(some: DataFrame) -> DataFrame:
@@ -109,10 +110,10 @@ def boilerplate_lines(
 
     first = common(lines).select("host", "line", F.lit(1).alias("shared"))
     marked = lines.join(first, ["host", "line"], "left")
-    own = marked.groupBy("doc_id").agg(
+    own = marked.groupBy("row").agg(
         F.sum("n_words").alias("all"), F.sum(F.when(F.col("shared").isNull(), F.col("n_words"))).alias("own")
     ).where(F.col("own") >= own_share * F.col("all"))
-    return common(marked.where("shared = 1").join(own, "doc_id", "left_semi")).select("host", "line")
+    return common(marked.where("shared = 1").join(own, "row", "left_semi")).select("host", "line")
 
 
 def judge_documents(
@@ -122,7 +123,8 @@ def judge_documents(
 
     ``boilerplate`` has the hashes of the lines to remove (null: none).  A
     document is kept if its counts pass and at least ``least_remaining`` of its
-    words remain without those lines.  A null host is a host of its own.
+    words remain without those lines.  A null host is a host of its own.  Rows
+    that repeat, or have a null or the same doc_id, are judged one by one.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     different = F.array_distinct(
@@ -131,26 +133,27 @@ def judge_documents(
             lambda line: F.struct(line_hash(line).alias("line"), F.size(words_of(line)).alias("n_words")),
         )
     )
-    judged = materialize(document_counts(docs.withColumn("lines", different)).drop("text"), "document_counts")
-    lines = judged.select("host", "doc_id", F.inline("lines"))
+    counted = document_counts(docs.withColumn("lines", different)).drop("text")
+    judged = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "document_counts")
+    lines = judged.select("host", "row", F.inline("lines"))
     common = lines.join(boilerplate_lines(lines, **limits), ["host", "line"])
-    removed = common.groupBy("doc_id").agg(
+    removed = common.groupBy("row").agg(
         F.sum("n_words").alias("n_removed"), F.collect_set("line").alias("boilerplate")
     )
     remaining = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     return (
         judged.drop("lines", "host")
-        .join(removed, "doc_id", "left")
+        .join(removed, "row", "left")
         .withColumn("kept", ~F.col("base_failed") & (remaining >= least_remaining * F.col("n_words")))
-        .drop("n_removed")
+        .drop("n_removed", "row")
     )
 
 
 def clean_documents(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """The kept documents without their boilerplate lines; all columns stay."""
-    verdicts = judge_documents(docs, host, **limits).where("kept").select("doc_id", "boilerplate")
-    lines = F.filter(
-        F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", line_hash(line))
-    )
-    cleaned = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.join(verdicts, "doc_id").withColumn("text", cleaned).select(*docs.columns)
+    rows = with_row_ids(docs)
+    judged = judge_documents(rows.select(F.col("_row").alias("doc_id"), "text", host), host, **limits)
+    verdicts = judged.where("kept").select(F.col("doc_id").alias("_row"), F.col("boilerplate").alias("_boilerplate"))
+    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_boilerplate", line_hash(line)))
+    cleaned = F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    return rows.join(verdicts, "_row").withColumn("text", cleaned).select(*docs.columns)

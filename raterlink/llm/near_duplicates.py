@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from raterlink.config import materialize
 from raterlink.llm.components import connected_components
+from raterlink.llm.row_ids import with_row_ids
 
 _LEAF = 512
 _SHORT_RUN = 16
@@ -183,6 +184,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents whose doc_id names their near-duplicate group; the others go."""
-    kept = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """One document of each near-duplicate group: the one whose doc_id names it.
+
+    Where rows repeat, or have a null or the same doc_id, any one row stays.
+    """
+    rows = with_row_ids(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, radius)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raterlink.config import materialize
+from raterlink.llm.row_ids import with_row_ids
 from raterlink.llm.word_hashes import hash_runs, hash_words, smallest_in_window, split_words
 
 SEED_WORDS = 8
@@ -51,24 +52,24 @@ def _digest(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             places, hashes = _seeds(hash_words(words), window) if len(words) >= window else ((), np.empty(0, np.int64))
             seeds.append(hashes[np.flatnonzero(np.diff(places, prepend=-1))])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+            [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(seeds, pa.list_(pa.int64()))],
-            ["doc_id", "n_words", "words_sha256", "seeds"],
+            ["row", "doc_id", "n_words", "words_sha256", "seeds"],
         )
 
 
 def _candidate_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hash and start of the windows whose seed is among the document's repeated ones."""
     for batch in batches:
-        for doc_id, text, repeated in zip(*batch.columns, strict=True):
+        for row, text, repeated in zip(*batch.columns, strict=True):
             hashes = hash_words(split_words(text.as_py()))
             starts = np.flatnonzero(np.isin(_seeds(hashes, window)[1], repeated.values.to_numpy()))
             found = hash_runs(hashes, window)[starts].view(np.int64)
             for part in range(0, len(starts), 100_000):
                 some = slice(part, part + 100_000)
-                ids = pa.repeat(doc_id, len(starts[some]))
+                rows = pa.repeat(row, len(starts[some]))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(found[some]), pa.array(starts[some].astype(np.int32))], ["doc_id", "hash", "start"]
+                    [rows, pa.array(found[some]), pa.array(starts[some].astype(np.int32))], ["row", "hash", "start"]
                 )
 
 
@@ -90,7 +91,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(map(len, kept), pa.int64()),
              pa.array([b" ".join(words).decode() for words in kept], pa.string())],
-            ["doc_id", "n_kept", "kept_text"],
+            ["row", "n_kept", "kept_text"],
         )
 
 
@@ -101,44 +102,59 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     anywhere else, in the same document or another.  ``kept_text`` is null where
     nothing is removed; otherwise it holds the other words joined by one space.
     ``words_sha256`` is the binary digest of all words joined the same way.  A
-    null text has no words.  ``doc_id`` must be unique.
+    null text has no words.  Rows that repeat are copies of each other; a null
+    or shared ``doc_id`` makes no difference.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _parse(with_row_ids(docs.select("doc_id", "text")), window).drop("row")
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """``docs`` without repeated passages; a document of which nothing remains goes."""
+    rows = with_row_ids(docs)
+    cut = _parse(rows, window).where("n_removed > 0").select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept"))
+    joined = rows.join(cut, "_row", "left").where("_kept is null or _kept != ''")
+    return joined.withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+
+
+def _parse(docs: DataFrame, window: int) -> DataFrame:
+    """The result of ``remove_repeated_passages`` with ``row``, the number of each row in ``_row``."""
+    docs = docs.select(F.col("_row").alias("row"), F.col("text").cast("string"), F.col("doc_id").cast("long"))
     digests = materialize(
         docs.mapInArrow(
             lambda batches: _digest(batches, window),
-            "doc_id long, n_words long, words_sha256 binary, seeds array<long>",
+            "row long, doc_id long, n_words long, words_sha256 binary, seeds array<long>",
         ),
         "digests",
     )
-    same_words = digests.groupBy("words_sha256").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    same_words = digests.groupBy("words_sha256").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     copied = same_words.where("copies > 1").select("words_sha256", F.lit(True).alias("copied"))
 
-    seeds = digests.join(same_words.select("doc_id"), "doc_id", "left_semi").select(
-        "doc_id", F.explode("seeds").alias("seed")
+    seeds = digests.join(same_words.select("row"), "row", "left_semi").select(
+        "row", F.explode("seeds").alias("seed")
     )
     repeated = materialize(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated_seeds")
-    per_doc = seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("repeated"))
-    parsed = materialize(docs.join(per_doc, "doc_id"), "parsed")
+    per_doc = seeds.join(repeated, "seed").groupBy("row").agg(F.collect_set("seed").alias("repeated"))
+    parsed = materialize(docs.drop("doc_id").join(per_doc, "row"), "parsed")
 
     windows = materialize(
-        parsed.mapInArrow(lambda batches: _candidate_windows(batches, window), "doc_id long, hash long, start int"),
+        parsed.mapInArrow(lambda batches: _candidate_windows(batches, window), "row long, hash long, start int"),
         "windows",
     )
     # a table of its own, so that the join below can split the windows of a common passage
     twice = materialize(windows.groupBy("hash").count().where("count > 1").select("hash"), "repeated_windows")
-    starts = windows.join(twice, "hash").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    starts = windows.join(twice, "hash").groupBy("row").agg(F.collect_list("start").alias("starts"))
     cut = (
-        parsed.select("doc_id", "text")
-        .join(starts, "doc_id")
-        .mapInArrow(lambda batches: _cut(batches, window), "doc_id long, n_kept long, kept_text string")
+        parsed.select("row", "text")
+        .join(starts, "row")
+        .mapInArrow(lambda batches: _cut(batches, window), "row long, n_kept long, kept_text string")
     )
     whole = F.col("copied").isNotNull() & (F.col("n_words") >= window)
     return (
         digests.drop("seeds")
         .join(copied, "words_sha256", "left")
-        .join(cut, "doc_id", "left")
+        .join(cut, "row", "left")
         .select(
+            "row",
             "doc_id",
             "n_words",
             "words_sha256",
