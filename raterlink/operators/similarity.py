@@ -73,10 +73,22 @@ def prefix_entries(train: DataFrame, min_common: int) -> DataFrame:
     return ranked.where(F.col("pos_from_end") >= min_common).select("product_id", "user_id", "n_user")
 
 
-def candidate_pairs(train: DataFrame, min_common: int, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Pairs (user_a < user_b) that may share ``min_common`` products; a superset."""
+def candidate_pairs(
+    train: DataFrame, min_common: int, block_size: int = DEFAULT_BLOCK, targets: DataFrame | None = None
+) -> DataFrame:
+    """Pairs (user_a < user_b) that may share ``min_common`` products; a superset.
+
+    With ``targets`` (distinct user_id), only pairs with at least one of them.
+    """
     pre = prefix_entries(train, min_common)
-    pairs = pairs_within_groups(pre, "product_id", "user_id", ["n_user"], block_size)
+    if targets is None:
+        pairs = pairs_within_groups(pre, "product_id", "user_id", ["n_user"], block_size)
+    else:
+        marked = pre.join(targets.select("user_id", F.lit(True).alias("target")), "user_id", "left")
+        wanted = marked.withColumn("target", F.col("target").isNotNull())
+        pairs = pairs_within_groups(wanted, "product_id", "user_id", ["n_user", "target"], block_size).where(
+            "target_a or target_b"
+        )
     return pairs.select(
         F.col("user_id_a").alias("user_a"),
         F.col("user_id_b").alias("user_b"),
@@ -113,13 +125,20 @@ def verify_pairs(train: DataFrame, cands: DataFrame) -> DataFrame:
 
 
 def user_similarity(
-    train: DataFrame, min_common: int = MIN_COMMON, block_size: int = DEFAULT_BLOCK
+    train: DataFrame,
+    min_common: int = MIN_COMMON,
+    block_size: int = DEFAULT_BLOCK,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
-    """user_a < user_b, similarity, n_common for pairs with n_common >= min_common."""
+    """user_a < user_b, similarity, n_common for pairs with n_common >= min_common.
+
+    ``targets`` (distinct user_id) spares the work for pairs without any of
+    these users; with ``min_common`` 1 it has no effect.
+    """
     if min_common <= 1:
         stats = _pair_stats(co_ratings(train, block_size))
     else:
-        stats = verify_pairs(train, candidate_pairs(train, min_common, block_size))
+        stats = verify_pairs(train, candidate_pairs(train, min_common, block_size, targets))
     return stats.where(F.col("n_common") >= min_common)
 
 

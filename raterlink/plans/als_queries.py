@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raterlink.config import ALS_ITERATIONS, ALS_PENALTY, ALS_RANK, ALS_REG
+from raterlink.config import ALS_ITERATIONS, ALS_PENALTY, ALS_RANK, ALS_REG, discard, materialize
 from raterlink.operators import als, clean, neighborhood
 from raterlink.operators.blocked_topk import best_columns
 from raterlink.sources import tables
@@ -34,8 +34,11 @@ def initial_items(col_keys: DataFrame, rank: int = ALS_RANK) -> DataFrame:
 
 
 def fit_ratings(clean_ratings: DataFrame, iterations: int = ALS_ITERATIONS, rank: int = ALS_RANK, reg: float = ALS_REG):
-    cells, row_keys, col_keys = rating_cells(clean_ratings)
-    return als.fit(cells, row_keys, col_keys, initial_items(col_keys, rank), rank, reg, iterations)
+    current = materialize(clean_ratings.select("user_id", "product_id", "rating"), "current_ratings")
+    cells, row_keys, col_keys = rating_cells(current)
+    model = als.fit(cells, row_keys, col_keys, initial_items(col_keys, rank), rank, reg, iterations)
+    discard(current)
+    return model
 
 
 def _clean(spark, tables_dir):
@@ -127,12 +130,12 @@ def recommend(model, clean_ratings: DataFrame, penalty=ALS_PENALTY, k: int = 1)
 
 
 def als_recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _clean(spark, tables_dir)
+    c = materialize(_clean(spark, tables_dir), "current_ratings")
     return recommend(fit_ratings(c), c, penalty=None)
 
 
 def als_ratings_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _clean(spark, tables_dir)
+    c = materialize(_clean(spark, tables_dir), "current_ratings")
     return recommend(fit_ratings(c), c, penalty=ALS_PENALTY)
 
 
@@ -154,7 +157,7 @@ def recommendation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _clean(spark, tables_dir)
+    c = materialize(_clean(spark, tables_dir), "current_ratings")
     train, test = clean.train_part(c), clean.test_part(c)
     model = fit_ratings(train)
     pairs = test.select(F.lit(0).cast("long").alias("g"), F.col("user_id").alias("u"), F.col("product_id").alias("i"))

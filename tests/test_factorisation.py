@@ -1,0 +1,52 @@
+"""The zero-filled factorisation against NumPy, and neighbour lists of chosen users."""
+
+import os
+
+import numpy as np
+import pandas as pd
+
+from raterlink.config import checkpoint_dir
+from raterlink.operators import als, similarity
+
+RANK, REG = 15, 0.001
+
+
+def _matrix():
+    rng = np.random.default_rng(11)
+    return np.where(rng.random((90, 40)) < 0.3, rng.integers(1, 11, (90, 40)) / 2, 0.0)
+
+
+def test_factors_and_curve_match_numpy(spark):
+    matrix = _matrix()
+    matrix[7] = 0  # a user who has only zeros keeps a place
+    u, i = np.nonzero(matrix)
+    cells = spark.createDataFrame(pd.DataFrame({"g": 0, "u": u, "i": i, "r": matrix[u, i]})).repartition(3)
+    rows = spark.range(90).selectExpr("0L as g", "id as u")
+    columns = spark.range(40).selectExpr("0L as g", "id as i")
+    start = columns.select("g", "i", *als.init_features(columns.i, RANK))
+    before = set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))
+    model = als.fit(cells, rows, columns, start, RANK, REG, 2)
+    left = set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) - before
+    assert len(left) == 4  # both sides, the curve and the counts
+
+    q = np.array([[(7 * p + 13 * f) % 101 / 101 for f in range(RANK)] for p in range(40)])
+    curve = []
+    for _ in range(2):
+        p = matrix @ q @ np.linalg.inv(q.T @ q + REG * len(q) * np.eye(RANK))
+        q = matrix.T @ p @ np.linalg.inv(p.T @ p + REG * len(p) * np.eye(RANK))
+        curve.append(np.sqrt(np.mean((matrix - p @ q.T) ** 2)))
+    factors = [f"f{k}" for k in range(RANK)]
+    assert np.allclose(model.users.orderBy("u").select(factors).toPandas(), p, atol=1e-6)
+    assert np.allclose(model.items.orderBy("i").select(factors).toPandas(), q, atol=1e-6)
+    assert np.allclose([row.rmse for row in model.curve.orderBy("iteration").collect()], curve, atol=1e-9)
+
+
+def test_neighbours_of_chosen_users_are_those_of_all(spark):
+    u, i = np.nonzero(_matrix())
+    train = spark.createDataFrame(pd.DataFrame({"user_id": u, "product_id": i, "rating": 1.0 + (u * i) % 5}))
+    chosen = spark.createDataFrame([(3,), (40,), (999,)], "user_id long")
+    every = similarity.top_neighbors(similarity.user_similarity(train, 3), 10).where("user_id in (3, 40)")
+    some = similarity.top_neighbors(similarity.user_similarity(train, 3, targets=chosen), 10)
+    got = some.join(chosen, "user_id", "left_semi")
+    columns = ["user_id", "rank", "neighbor_id", "n_common"]
+    assert sorted(got.select(columns).collect()) == sorted(every.select(columns).collect()) != []

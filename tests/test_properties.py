@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from raterlink.operators import clean, similarity
@@ -102,7 +103,8 @@ def test_dedupe_last_loaded_wins_and_nulls_never_win(spark):
     assert got == {1: 4.0, 2: 3.0, 3: 2.0, 4: 3.5, 5: 2.0}
 
 
-def test_blocked_top_k_matches_numpy(spark):
+@pytest.mark.parametrize("columns_at_once", [1000, 0])
+def test_blocked_top_k_matches_numpy(spark, columns_at_once):
     rng = np.random.default_rng(3)
     p = rng.normal(size=(37, 3))
     q = rng.normal(size=(23, 3))
@@ -114,7 +116,8 @@ def test_blocked_top_k_matches_numpy(spark):
         pd.DataFrame({"g": 0, "i": np.arange(23) * 10, **{f"f{k}": q[:, k] for k in range(3)}})
     )
     rated = spark.createDataFrame([(0, u, (u % 23) * 10) for u in range(37)], "g long, u long, i long")
-    got = best_columns(users, items, 3, k=3, rated=rated, penalty=None, row_block=5, col_chunk=4)
+    got = best_columns(users, items, 3, k=3, rated=rated, penalty=None, row_block=5, col_chunk=4,
+                       columns_at_once=columns_at_once)
     s = p @ q.T
     for u in range(37):
         s[u, u % 23] = -np.inf
