@@ -15,8 +15,7 @@ Several independent matrices can be fitted at once: every table carries a
 group column ``g``, and counts, Gram matrices and inverses are per group.
 The inverses are computed on executors by a vectorised pandas UDF over the
 (groups x rank^2) table, so nothing but the iteration loop runs on the Spark
-driver.  Each half-step is written to cut the lineage; a fit removes its tables
-but those that the model holds.
+driver.  Each half-step is checkpointed to cut the lineage.
 
 Internal column names: g (group), u (row key), i (column key), r (value),
 f0..f{rank-1} (factors).
@@ -24,7 +23,6 @@ f0..f{rank-1} (factors).
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +37,7 @@ from raterlink.config import (
     INIT_F_MULT,
     INIT_ID_MULT,
     INIT_MOD,
-    discard,
+    checkpoint_dir,
     materialize,
 )
 
@@ -63,53 +61,41 @@ def to_array(rank: int, prefix: str = "f"):
     return F.array(*[F.col(c) for c in fcols(rank, prefix)])
 
 
-def _gram_partials(rank: int, with_sums: bool):
-    f, s = fcols(rank), fcols(rank, "s")
+def _gram_partials(rank: int):
+    f = fcols(rank)
 
     def run(batches):
-        held = {}
         for pdf in batches:
             for g, sub in pdf.groupby("g", sort=False):
                 x = sub[f].to_numpy(dtype=np.float64)
-                cross = float((x * sub[s].to_numpy(dtype=np.float64)).sum()) if with_sums else 0.0
-                n, m, before = held.get(g, (0, 0.0, 0.0))
-                held[g] = n + len(sub), m + x.T @ x, before + cross
-        if held:
-            n, m, cross = zip(*held.values(), strict=True)
-            yield pd.DataFrame({"g": list(held), "n": n, "m": [v.reshape(-1) for v in m], "cross": cross})
+                yield pd.DataFrame({"g": [g], "n": [len(sub)], "m": [(x.T @ x).reshape(-1)]})
 
     return run
 
 
 def _gram_combine(rank: int, reg: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf["g"].iloc[0]
         n = int(pdf["n"].sum())
         m = np.sum(np.stack([np.asarray(v, dtype=np.float64) for v in pdf["m"]]), axis=0).reshape(rank, rank)
         inv = np.linalg.inv(m + reg * n * np.eye(rank))
-        return pd.DataFrame(
-            {"g": pdf["g"].iloc[:1].to_numpy(), "n": [n], "gram": [m.reshape(-1)], "inv": [inv.T.tolist()],
-             "cross": [pdf["cross"].sum()]}
-        )
+        return pd.DataFrame({"g": [g], "n": [n], "gram": [m.reshape(-1)], "inv": [inv.reshape(-1)]})
 
     return run
 
 
-def gram_stats(factors: DataFrame, rank: int, reg: float, with_sums: bool = False) -> DataFrame:
-    """g, n, gram, inv, cross per group: F'F and the columns of (F'F + reg * n * Id)^-1, n = rows of F.
+def gram_stats(factors: DataFrame, rank: int, reg: float) -> DataFrame:
+    """g, n, gram, inv per group: F'F and (F'F + reg * n * Id)^-1, n = rows of F.
 
     Each partition contributes one partial F'F per group (a NumPy product over
     its rows); only those rank x rank partials are shuffled and summed.
-    ``cross`` is the sum of f.s over all rows, where ``with_sums`` says that the
-    table also has the summed vectors s0, s1, ...
     """
     g_type = factors.schema["g"].dataType.simpleString()
-    columns = fcols(rank) + (fcols(rank, "s") if with_sums else [])
-    partial = factors.select("g", *columns).mapInPandas(
-        _gram_partials(rank, with_sums), f"g {g_type}, n long, m array<double>, cross double"
+    partial = factors.select("g", *fcols(rank)).mapInPandas(
+        _gram_partials(rank), f"g {g_type}, n long, m array<double>"
     )
     return partial.groupBy("g").applyInPandas(
-        _gram_combine(rank, reg),
-        f"g {g_type}, n long, gram array<double>, inv array<array<double>>, cross double",
+        _gram_combine(rank, reg), f"g {g_type}, n long, gram array<double>, inv array<double>"
     )
 
 
@@ -118,26 +104,47 @@ def gram(factors: DataFrame, rank: int) -> DataFrame:
     return gram_stats(factors, rank, 0.0).select("g", "gram")
 
 
+def _multiply(rank: int, key: str, keep_sums: bool):
+    s = fcols(rank, "s")
+    f = fcols(rank)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            parts = []
+            for _, sub in pdf.groupby("g", sort=False):
+                inv = np.asarray(sub["inv"].iloc[0], dtype=np.float64).reshape(rank, rank)
+                out = sub[s].to_numpy(dtype=np.float64) @ inv
+                part = pd.DataFrame(out, columns=f, index=sub.index)
+                part.insert(0, key, sub[key].to_numpy())
+                part.insert(0, "g", sub["g"].to_numpy())
+                if keep_sums:
+                    for c in s:
+                        part[c] = sub[c].to_numpy()
+                parts.append(part)
+            yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
 def _solve(sums: DataFrame, stats: DataFrame, key: str, rank: int, keep_sums: bool = False) -> DataFrame:
-    """Multiply each row's summed vector by its group's shared inverse."""
-    vector = to_array(rank, "s")
-    solved = F.transform(
-        "inv",
-        lambda column: F.aggregate(F.zip_with(column, vector, lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x),
-    )
-    kept = fcols(rank, "s") if keep_sums else []
-    joined = sums.join(stats.select("g", "inv"), "g").select("g", key, *kept, solved.alias("_f"))
-    return joined.select("g", key, *(F.col("_f")[k].alias(f"f{k}") for k in range(rank)), *kept)
+    """Multiply each row's summed vector by its group's shared inverse (NumPy per batch)."""
+    g_type = sums.schema["g"].dataType.simpleString()
+    cols = [f"g {g_type}", f"{key} long"] + [f"f{k} double" for k in range(rank)]
+    if keep_sums:
+        cols += [f"s{k} double" for k in range(rank)]
+    joined = sums.join(stats.select("g", "inv"), "g")
+    return joined.mapInPandas(_multiply(rank, key, keep_sums), ", ".join(cols))
 
 
 def _summed(cells: DataFrame, keys: DataFrame, factors: DataFrame, key: str, other: str, rank: int) -> DataFrame:
     """Per key: sum over its cells of r * factor(other); keys without cells get zeros."""
-    s = fcols(rank, "s")
-    parts = cells.join(factors.select("g", other, *fcols(rank)), ["g", other]).select(
-        "g", key, *((F.col("r") * F.col(f"f{k}")).alias(c) for k, c in enumerate(s))
-    )
-    zeros = keys.select("g", key, *(F.lit(0.0).alias(c) for c in s))
-    return parts.unionByName(zeros).groupBy("g", key).agg(*(F.sum(c).alias(c) for c in s))
+    f = fcols(rank)
+    contrib = cells.join(factors.select("g", other, *f), ["g", other])
+    sums = contrib.groupBy("g", key).agg(*[F.sum(F.col("r") * F.col(c)).alias(f"s{k}") for k, c in enumerate(f)])
+    filled = keys.select("g", key).join(sums, ["g", key], "left")
+    return filled.select("g", key, *[F.coalesce(F.col(f"s{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(rank)])
 
 
 @dataclass
@@ -186,10 +193,8 @@ def fit(
     RMSE after each iteration comes from quantities the steps compute anyway:
     ||R - PQ'||^2 = sum r^2 - 2 sum_i q_i.t_i + trace(P'P Q'Q), t_i = (R'P)_i.
     """
+    checkpoint_dir(cells.sparkSession)
     nonzero = _checkpoint(cells.where(F.col("r") != 0).select("g", "u", "i", "r"))
-    # in the order of the key that a half-step sums over, most of its sums are complete before the shuffle
-    by_user = _checkpoint(nonzero.repartitionByRange("g", "u", "i"))
-    by_item = _checkpoint(nonzero.repartitionByRange("g", "i", "u"))
     row_keys = _checkpoint(row_keys.select("g", "u"))
     col_keys = _checkpoint(col_keys.select("g", "i"))
     counts = _checkpoint(
@@ -198,20 +203,22 @@ def fit(
         .join(nonzero.groupBy("g").agg(F.sum(F.col("r") * F.col("r")).alias("sum_r2")), "g", "left")
         .select("g", "n_users", "n_items", F.coalesce("sum_r2", F.lit(0.0)).alias("sum_r2"))
     )
-    items, users = _checkpoint(init_items.select("g", "i", *fcols(rank))), None
-    item_stats = [_checkpoint(gram_stats(items, rank, reg))]
-    user_stats = []
-    for _ in range(iterations):
-        old_users, users = users, _checkpoint(user_step(by_user, row_keys, items, reg, rank, item_stats[-1]))
-        user_stats.append(_checkpoint(gram_stats(users, rank, reg)))
-        old_items, items = items, _checkpoint(
-            product_step(by_item, col_keys, users, reg, rank, True, user_stats[-1])
-        )
-        item_stats.append(_checkpoint(gram_stats(items, rank, reg, with_sums=True)))
-        discard(old_items, *([old_users] if old_users else []))
-    curve = _checkpoint(_training_curve(user_stats, item_stats[1:], counts, rank))
-    discard(nonzero, by_user, by_item, row_keys, col_keys, *user_stats, *item_stats)
-    return AlsModel(users=users, items=items.select("g", "i", *fcols(rank)), curve=curve, counts=counts, rank=rank)
+    items = _checkpoint(init_items.select("g", "i", *fcols(rank)))
+    item_stats = _checkpoint(gram_stats(items, rank, reg))
+    users = None
+    curve_parts = []
+    for t in range(1, iterations + 1):
+        users = _checkpoint(user_step(nonzero, row_keys, items, reg, rank, item_stats))
+        user_stats = _checkpoint(gram_stats(users, rank, reg))
+        with_sums = _checkpoint(product_step(nonzero, col_keys, users, reg, rank, True, user_stats))
+        items = with_sums.select("g", "i", *fcols(rank))
+        item_stats = _checkpoint(gram_stats(items, rank, reg))
+        # one tiny aggregate per iteration over written tables; evaluated together at the end
+        curve_parts.append(_iteration_rmse(t, with_sums, user_stats, item_stats, counts, rank))
+    curve = curve_parts[0]
+    for part in curve_parts[1:]:
+        curve = curve.unionByName(part)
+    return AlsModel(users=users, items=items, curve=curve, counts=counts, rank=rank)
 
 
 def _trace(rank: int):
@@ -219,20 +226,23 @@ def _trace(rank: int):
     return F.aggregate(F.zip_with("gp", "gq", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _training_curve(user_stats: list, item_stats: list, counts: DataFrame, rank: int) -> DataFrame:
-    """g, iteration, rmse from the statistics of both sides after each iteration."""
-
-    def numbered(stats: list, *columns) -> DataFrame:
-        steps = (step.select("g", F.lit(t).alias("iteration"), *columns) for t, step in enumerate(stats, 1))
-        return functools.reduce(DataFrame.unionByName, steps)
-
-    both = numbered(user_stats, F.col("gram").alias("gp")).join(
-        numbered(item_stats, F.col("gram").alias("gq"), "cross"), ["g", "iteration"]
+def _iteration_rmse(t, items_with_sums, user_stats, item_stats, counts, rank) -> DataFrame:
+    f = fcols(rank)
+    s = fcols(rank, "s")
+    cross = items_with_sums.groupBy("g").agg(
+        F.sum(sum((F.col(f[k]) * F.col(s[k]) for k in range(1, rank)), F.col(f[0]) * F.col(s[0]))).alias("qt")
     )
-    sse = F.col("sum_r2") - 2 * F.col("cross") + _trace(rank)
+    gq = item_stats.select("g", F.col("gram").alias("gq"))
+    gp = user_stats.select("g", F.col("gram").alias("gp"))
+    sse = F.col("sum_r2") - 2 * F.col("qt") + _trace(rank)
     cells = F.col("n_users").cast("double") * F.col("n_items").cast("double")
-    return both.join(counts, "g").select(
-        "g", "iteration", F.sqrt(F.greatest(F.lit(0.0), sse) / cells).alias("rmse")
+    return (
+        counts.join(cross, "g").join(gq, "g").join(gp, "g")
+        .select(
+            "g",
+            F.lit(t).cast("int").alias("iteration"),
+            F.sqrt(F.greatest(F.lit(0.0), sse) / cells).alias("rmse"),
+        )
     )
 
 
