@@ -4,9 +4,11 @@ Menus, notices and licence lines appear on many documents of a host.  A line
 that more than a limited number of a host's documents contain is boilerplate:
 it is removed, and a document of which hardly anything remains is rejected.
 
-Copies of a good document share all their lines as well, so only documents that
-mostly have lines of their own are counted when a line is judged.  Copies are
-left for deduplication, which keeps one of them.
+Copies of a good document share all their lines as well.  When a line is judged,
+equal texts therefore count once, and a text counts only if some of it is its
+own: in lines that are neither common nor, like those of a slightly changed
+copy, variations of common ones.  Copies are left for deduplication, which keeps
+one of them.
 """
 
 from __future__ import annotations
@@ -35,6 +37,19 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\s\d]+", " "))))
 
 
+def line_windows(line: Column, most: int = 8) -> Column:
+    """Hashes of a line's three-word windows, the smallest ones; lines with many in common are variations."""
+    # The array of one element holds the words, so that they are split once and not for every window.
+    windows = F.transform(
+        F.array(words_of(line)),
+        lambda words: F.transform(
+            F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+            lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(0x7FFFFFFF).cast("int"),
+        ),
+    )
+    return F.slice(F.sort_array(F.array_distinct(F.get(windows, F.lit(0)))), 1, most)
+
+
 def _repeated_window_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has at least twice.
 
@@ -92,28 +107,46 @@ def document_counts(docs: DataFrame, least_words: int = 50, most_repeated_percen
 
 
 def boilerplate_lines(
-    lines: DataFrame, least_documents: int = 20, share: float = 0.002, own_share: float = 0.8
+    lines: DataFrame, least_documents: int = 20, share: float = 0.002, own_share: float = 0.05
 ) -> DataFrame:
     """``host, line``: lines that too many of a host's documents contain.
 
-    ``lines`` has ``host, row, line, n_words`` once for each different line of
-    a document, ``row`` being the document's.  Too many are more than ``least_documents`` and more than
-    ``share`` of the host's documents, counting only documents with at least
-    ``own_share`` of their words in lines that are not that common.
+    ``lines`` has ``host, copy, all_words, line, n_words, windows`` once for each
+    different line of a document, ``all_words`` being the words of all of them.
+    Equal texts of a host have the same ``copy`` and are one document.  Too many are more
+    than ``least_documents`` and more than ``share`` of the host's documents,
+    counting only documents with at least ``own_share`` of their words in lines
+    of their own.  Those are not that common, and less than a quarter of their
+    windows are in lines that are.
     """
-    per_host = lines.groupBy("host").agg(F.approx_count_distinct("row", 0.02).alias("documents"))
-    limits = per_host.select("host", F.greatest(F.lit(least_documents), share * F.col("documents")).alias("limit"))
+    per_host = lines.groupBy("host").agg(F.approx_count_distinct("copy", 0.02).alias("documents"))
+    limits = materialize(
+        per_host.select("host", F.greatest(F.lit(least_documents), share * F.col("documents")).alias("limit")), "limits"
+    )
 
     def common(some: DataFrame) -> DataFrame:
-        counted = some.groupBy("host", "line").agg(F.count("*").alias("documents"))
+        different = some.select("host", "line", "copy").distinct()
+        counted = different.groupBy("host", "line").agg(F.count("*").alias("documents"))
         return counted.where(F.col("documents") > least_documents).join(limits, "host").where("documents > limit")
 
-    first = common(lines).select("host", "line", F.lit(1).alias("shared"))
-    marked = lines.join(first, ["host", "line"], "left")
-    own = marked.groupBy("row").agg(
-        F.sum("n_words").alias("all"), F.sum(F.when(F.col("shared").isNull(), F.col("n_words"))).alias("own")
-    ).where(F.col("own") >= own_share * F.col("all"))
-    return common(marked.where("shared = 1").join(own, "row", "left_semi")).select("host", "line")
+    # Written, so that Spark knows how few they are and need not sort all lines to join them.
+    first = materialize(common(lines).select("host", "line"), "common_lines")
+    shared = lines.join(first, ["host", "line"], "left_semi")
+    known = shared.select("host", F.explode("windows").alias("window")).distinct().withColumn("known", F.lit(1))
+    others = lines.join(first, ["host", "line"], "left_anti").join(
+        materialize(shared.select("copy").distinct(), "sharing_documents"), "copy", "left_semi"
+    )
+    windows = others.select("host", "copy", "all_words", "line", "n_words", F.explode_outer("windows").alias("window"))
+    own = (
+        windows.join(materialize(known, "known_windows"), ["host", "window"], "left")
+        .groupBy("copy", "all_words", "line", "n_words")
+        .agg(F.count("*").alias("windows"), F.count("known").alias("known"))
+        .where("4 * known < windows")
+        .groupBy("copy", "all_words")
+        .agg(F.sum("n_words").alias("own"))
+        .where(F.col("own") >= own_share * F.col("all_words"))
+    )
+    return common(shared.join(own, "copy", "left_semi")).select("host", "line")
 
 
 def judge_documents(
@@ -130,19 +163,26 @@ def judge_documents(
     different = F.array_distinct(
         F.transform(
             lines_of(F.col("text")),
-            lambda line: F.struct(line_hash(line).alias("line"), F.size(words_of(line)).alias("n_words")),
+            lambda line: F.struct(
+                line_hash(line).alias("line"),
+                F.size(words_of(line)).alias("n_words"),
+                line_windows(line).alias("windows"),
+            ),
         )
     )
-    counted = document_counts(docs.withColumn("lines", different)).drop("text")
+    copy = F.xxhash64("host", "text")
+    counted = document_counts(docs.withColumn("lines", different)).withColumn("copy", copy).drop("text")
     judged = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "document_counts")
-    lines = judged.select("host", "row", F.inline("lines"))
-    common = lines.join(boilerplate_lines(lines, **limits), ["host", "line"])
+    all_words = F.aggregate("lines", F.lit(0), lambda words, line: words + line["n_words"]).alias("all_words")
+    lines = judged.select("host", "copy", all_words, F.inline("lines"))
+    found = materialize(boilerplate_lines(lines, **limits), "boilerplate")
+    common = judged.select("host", "row", F.inline("lines")).join(found, ["host", "line"])
     removed = common.groupBy("row").agg(
         F.sum("n_words").alias("n_removed"), F.collect_set("line").alias("boilerplate")
     )
     remaining = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     return (
-        judged.drop("lines", "host")
+        judged.drop("lines", "host", "copy")
         .join(removed, "row", "left")
         .withColumn("kept", ~F.col("base_failed") & (remaining >= least_remaining * F.col("n_words")))
         .drop("n_removed", "row")

@@ -65,6 +65,29 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_is_found_on_hosts_full_of_it(spark):
+    rng = np.random.default_rng(12)
+    line = lambda: " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, 5)) for _ in range(10))
+    menu = [line() for _ in range(18)]
+    pages = ["\n".join(menu[:3] + [line() for _ in range(7)]) for _ in range(30)]  # 30% template
+    pages += ["\n".join(menu + [line() for _ in range(2)]) for _ in range(40)]  # 90%
+    pages += ["\n".join(menu[:n]) for n in range(8, 18)]  # nothing else
+    good = [line() for _ in range(12)]
+
+    def changed(i):
+        words = good[i % 12].split()
+        words[i // 12 % 10] = f"other{chr(97 + i % 26)}"
+        return "\n".join(good[: i % 12] + [" ".join(words)] + good[i % 12 + 1 :])
+
+    copies = [changed(i) for i in range(120)]  # slightly different copies of one good document
+    rows = [(i, text, "menus") for i, text in enumerate(pages)] + [(100 + i, text, "copies") for i, text in enumerate(copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {row.doc_id for row in judge_documents(docs).where("kept").collect()} == {*range(30), *range(100, 220)}
+    cleaned = {row.doc_id: row.text for row in clean_documents(docs).collect()}
+    assert all(cleaned[i] == "\n".join(pages[i].split("\n")[3:]) for i in range(30))
+    assert all(cleaned[100 + i] == text for i, text in enumerate(copies))
+
+
 def url_by_hand(url):
     head, found, rest = (url or "").partition("://")
     host = re.match(r"[^/?#]*", rest)[0] if found else ""
