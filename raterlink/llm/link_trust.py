@@ -3,7 +3,9 @@
 Rules decide the pages they cover.  For the others the host decides: trust
 flows from trusted hosts to those that they link to, distrust flows from blocked
 hosts back to those that link to them (both personalised PageRank), and a host
-with more distrust than trust is blocked.
+with more distrust than trust is blocked.  Distrust is shared out among all that
+link to a host, however many; exposure, the part of a host's own links that lead
+to blocked hosts, is not, and tells whether a little distrust matters.
 """
 
 from __future__ import annotations
@@ -63,22 +65,33 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """``host, trust, distrust`` for every host that some reaches.
+    """``host, trust, distrust, exposure`` for every host that some reaches.
 
     ``seeds`` has ``host`` and ``verdict`` (allow or block).  Each host passes on
     ``damping`` of its score, shared out by number of links: trust along them,
     distrust against them.  A host without such links passes on nothing.
+    Exposure also runs against the links, but each host takes the mean over its
+    own links of ``damping`` of the targets' scores.
     """
-    flow = lambda kind, giver, host: F.struct(
-        F.lit(kind).alias("kind"), F.col(giver).alias("giver"), F.col(host).alias("host"), "links"
+    flow = lambda kind, giver, host, whole: F.struct(
+        F.lit(kind).alias("kind"), F.col(giver).alias("giver"), F.col(host).alias("host"), F.col(whole).alias("whole"), "links"
     )
-    flows = links.select(F.inline(F.array(flow("allow", "source", "target"), flow("block", "target", "source"))))
-    given = flows.groupBy("kind", "giver").agg(F.sum("links").alias("all"))
+    flows = links.select(
+        F.inline(
+            F.array(
+                flow("allow", "source", "target", "source"),
+                flow("block", "target", "source", "target"),
+                flow("expose", "target", "source", "source"),
+            )
+        )
+    )
+    wholes = flows.groupBy("kind", "whole").agg(F.sum("links").alias("all"))
     flows = materialize(
-        flows.join(given, ["kind", "giver"]).select("kind", "giver", "host", (damping * F.col("links") / F.col("all")).alias("part")),
+        flows.join(wholes, ["kind", "whole"]).select("kind", "giver", "host", (damping * F.col("links") / F.col("all")).alias("part")),
         "host_flows",
     )
-    start = seeds.select(F.col("verdict").alias("kind"), "host", F.lit(1 - damping).alias("score"))
+    kinds = F.when(F.col("verdict") == "block", F.array(F.lit("block"), F.lit("expose"))).otherwise(F.array("verdict"))
+    start = seeds.select(F.explode(kinds).alias("kind"), "host", F.lit(1 - damping).alias("score"))
     scores = start = materialize(start, "seeds")
     for _ in range(iterations if not flows.isEmpty() else 0):
         passed = flows.join(scores.withColumnRenamed("host", "giver"), ["kind", "giver"])
@@ -87,15 +100,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, iterations: int = 10, dampi
         if old is not start:
             discard(old)
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
-    return scores.groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
+    return scores.groupBy("host").agg(
+        of("allow").alias("trust"), of("block").alias("distrust"), of("expose").alias("exposure")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.01) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every page.
 
     Seeds are the hosts most of whose pages a rule allows, or blocks.  Without a
-    rule a page is blocked if its host's distrust exceeds both its trust and
-    ``least_distrust``.  A url that is null or has no ``://`` has an empty host
+    rule a page is blocked if its host's distrust exceeds its trust, and its
+    distrust or its exposure exceeds ``least_distrust``; one link in twelve to a
+    blocked host is enough exposure for the default.  A url that is null or has no ``://`` has an empty host
     and path, which no rule covers, and is allowed.
     """
     pages = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -109,7 +125,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.01
         "host", F.when(F.expr("2 * allowed > pages"), "allow").when(F.expr("2 * blocked > pages"), "block").alias("verdict")
     ).where("verdict is not null and host != ''")
     scores = spread_trust(host_links(pages), seeds)
-    blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > least_distrust)
+    blocked = (F.col("distrust") > F.col("trust")) & (F.greatest("distrust", "exposure") > least_distrust)
     return judged.drop("html").join(scores, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),

@@ -134,6 +134,16 @@ def test_trust_matches_matrix_powers_and_decides(spark):
                         "shady.test": "block", "both.test": "allow" if found["both.test"][0] > found["both.test"][1] else "block"}
 
 
+def test_many_linking_hosts_do_not_hide_a_blocked_one(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{host}/">x</a>' for host in hosts)
+    html = {"bad.net": None} | {f"only{i}.test": link("bad.net") for i in range(50)}
+    html["once.test"] = link("bad.net", *(f"other{i}.test" for i in range(40)))
+    pages = spark.createDataFrame([(i, f"http://{h}/", t) for i, (h, t) in enumerate(html.items())],
+                                  "page_id long, url string, html string")
+    allowed = {row.host for row in judge_urls(pages, URL_RULES).where("verdict = 'allow'").collect()}
+    assert allowed == {"once.test"}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = np.random.default_rng(8)
     texts = TEXTS[:13] + ["é" * int(n) for n in rng.integers(1, 2000, 900)] + ["copy " * 30] * 300 + ["twice"] * 2
