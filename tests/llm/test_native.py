@@ -192,6 +192,18 @@ def test_fingerprints_follow_edits(spark):
             assert row.edited_like > 0.4 and row.moved_like > 0.7 and row.other_like < 0.1
 
 
+def test_likeness_survives_insertions_inside_a_text(spark):
+    rng = np.random.default_rng(7)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 5000, n)]
+    rows = []
+    for _ in range(20):
+        words = make(2000)
+        rows.append((" ".join(words), " ".join(words[:700] + make(20) + words[700:1300] + words[1330:])))
+    docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "text string, other string")), "other", "other_print")
+    likeness = [row.like for row in with_likeness(docs, "fingerprint", "other_print", "like").collect()]
+    assert min(likeness) > 0.8
+
+
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
