@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterlink.llm.byte_pairs import decode_ids, encode_texts
+from raterlink.llm.centroids import cluster_vectors
 from raterlink.llm.languages import identify_languages, learn_languages
 from raterlink.llm.line_quality import judge_documents
 from raterlink.llm.link_trust import Rule, judge_urls
@@ -97,3 +98,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", "n_words", "n_removed",
         F.coalesce(F.sha2("kept_text", 256), F.lower(F.hex("words_sha256"))).alias("kept_sha256"),
     )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings of 64 components in 16 clusters, after three rounds of moving the centroids."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3, dims=64)
