@@ -16,6 +16,7 @@ from raterlink.llm.metadata_shards import shard_documents
 from raterlink.llm.near_duplicates import near_duplicate_groups
 from raterlink.llm.packing import pack_documents
 from raterlink.llm.repeated_passages import remove_repeated_passages
+from raterlink.llm.source_terms import audit_sources
 
 URL_RULES = [
     Rule("net", "/", "block"),
@@ -103,3 +104,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The embeddings of 64 components in 16 clusters, after three rounds of moving the centroids."""
     return cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3, dims=64)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge in their terms, and the terms that mark each."""
+    return audit_sources(_table(spark, tables_dir, "documents"))
