@@ -282,7 +282,7 @@ def _warc_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_warc(records: DataFrame, path: str) -> None:
     """Write records, as ``read_arc`` gives them with ``refers_to`` columns, as gzipped WARC files."""
     record = records.mapInArrow(_warc_bytes, "record binary").select(F.col("record").cast("string"))
-    record.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    record.write.options(**{"lineSep": "\r\n\r\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}).text(path)
 
 
 def convert_archives(
