@@ -37,8 +37,12 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\s\d]+", " "))))
 
 
-def line_windows(line: Column, most: int = 8) -> Column:
-    """Hashes of a line's three-word windows, the smallest ones; lines with many in common are variations."""
+def line_windows(line: Column, least: int = 8) -> Column:
+    """Hashes of a line's three-word windows; lines with many in common are variations.
+
+    Kept are the smallest eighth, so that long lines are compared by more of them,
+    but at least ``least``.
+    """
     # The array of one element holds the words, so that they are split once and not for every window.
     windows = F.transform(
         F.array(words_of(line)),
@@ -47,7 +51,9 @@ def line_windows(line: Column, most: int = 8) -> Column:
             lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(0x7FFFFFFF).cast("int"),
         ),
     )
-    return F.slice(F.sort_array(F.array_distinct(F.get(windows, F.lit(0)))), 1, most)
+    smallest = F.transform(windows, lambda some: F.sort_array(F.array_distinct(some)))
+    kept = F.transform(smallest, lambda some: F.slice(some, 1, F.greatest(F.lit(least), F.floor(F.size(some) / 8).cast("int"))))
+    return F.get(kept, F.lit(0))
 
 
 def _repeated_window_words(words: Column) -> Column:
@@ -106,20 +112,17 @@ def document_counts(docs: DataFrame, least_words: int = 50, most_repeated_percen
     return counted.withColumn("base_failed", failed).drop("_words", "_lines", "_windows")
 
 
-def boilerplate_lines(
-    lines: DataFrame, least_documents: int = 20, share: float = 0.002, own_share: float = 0.05
-) -> DataFrame:
+def boilerplate_lines(lines: DataFrame, least_documents: int = 20, share: float = 0.002) -> DataFrame:
     """``host, line``: lines that too many of a host's documents contain.
 
-    ``lines`` has ``host, copy, all_words, line, n_words, windows`` once for each
-    different line of a document, ``all_words`` being the words of all of them.
-    Equal texts of a host have the same ``copy`` and are one document.  Too many are more
-    than ``least_documents`` and more than ``share`` of the host's documents,
-    counting only documents with at least ``own_share`` of their words in lines
-    of their own.  Those are not that common, and less than a quarter of their
-    windows are in lines that are.
+    ``lines`` has ``host, copy, line, windows`` once for each different line of a
+    document.  Equal texts of a host have the same ``copy`` and are one document.
+    Too many are more than ``least_documents`` and more than ``share`` of the
+    host's documents, counting only documents with a line of their own: of at
+    least three words, not that common, and with less than a quarter of its
+    windows in lines that are.
     """
-    per_host = lines.groupBy("host").agg(F.approx_count_distinct("copy", 0.02).alias("documents"))
+    per_host = lines.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     limits = materialize(
         per_host.select("host", F.greatest(F.lit(least_documents), share * F.col("documents")).alias("limit")), "limits"
     )
@@ -132,21 +135,18 @@ def boilerplate_lines(
     # Written, so that Spark knows how few they are and need not sort all lines to join them.
     first = materialize(common(lines).select("host", "line"), "common_lines")
     shared = lines.join(first, ["host", "line"], "left_semi")
-    known = shared.select("host", F.explode("windows").alias("window")).distinct().withColumn("known", F.lit(1))
-    others = lines.join(first, ["host", "line"], "left_anti").join(
-        materialize(shared.select("copy").distinct(), "sharing_documents"), "copy", "left_semi"
-    )
-    windows = others.select("host", "copy", "all_words", "line", "n_words", F.explode_outer("windows").alias("window"))
-    own = (
-        windows.join(materialize(known, "known_windows"), ["host", "window"], "left")
-        .groupBy("copy", "all_words", "line", "n_words")
-        .agg(F.count("*").alias("windows"), F.count("known").alias("known"))
-        .where("4 * known < windows")
-        .groupBy("copy", "all_words")
-        .agg(F.sum("n_words").alias("own"))
-        .where(F.col("own") >= own_share * F.col("all_words"))
+    known = materialize(shared.select("host", F.explode("windows").alias("window")).distinct(), "known_windows")
+    others = lines.where(F.size("windows") > 0).join(first, ["host", "line"], "left_anti")
+    # Most lines have no known window, so only those of the others are shuffled.
+    windows = others.select("host", "copy", "line", F.size("windows").alias("windows"), F.explode("windows").alias("window"))
+    variations = (
+        windows.join(known, ["host", "window"])
+        .groupBy("copy", "line", "windows")
+        .agg(F.count("*").alias("known"))
+        .where("4 * known >= windows")
     )
-    return common(shared.join(own, "copy", "left_semi")).select("host", "line")
+    own = others.join(materialize(variations.select("copy", "line"), "variations"), ["copy", "line"], "left_anti")
+    return common(shared.join(own.select("copy").distinct(), "copy", "left_semi")).select("host", "line")
 
 
 def judge_documents(
@@ -173,8 +173,7 @@ def judge_documents(
     copy = F.xxhash64("host", "text")
     counted = document_counts(docs.withColumn("lines", different)).withColumn("copy", copy).drop("text")
     judged = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "document_counts")
-    all_words = F.aggregate("lines", F.lit(0), lambda words, line: words + line["n_words"]).alias("all_words")
-    lines = judged.select("host", "copy", all_words, F.inline("lines"))
+    lines = judged.select("host", "copy", F.inline("lines"))
     found = materialize(boilerplate_lines(lines, **limits), "boilerplate")
     common = judged.select("host", "row", F.inline("lines")).join(found, ["host", "line"])
     removed = common.groupBy("row").agg(

@@ -88,6 +88,18 @@ def test_boilerplate_is_found_on_hosts_full_of_it(spark):
     assert all(cleaned[100 + i] == text for i, text in enumerate(copies))
 
 
+@pytest.mark.parametrize("own_words", [5, 10, 15, 200])
+def test_pages_of_a_template_are_judged_alike_however_little_is_their_own(spark, own_words):
+    rng = np.random.default_rng(own_words)
+    words = lambda n: " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, 5)) for _ in range(n))
+    menu = [words(12) for _ in range(20)]
+    rows = [(i, "\n".join([*menu, words(own_words)]), "menus") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = judge_documents(docs).collect()
+    assert {row.kept for row in judged} == {own_words == 200}
+    assert {len(row.boilerplate) for row in judged} == {20}
+
+
 def url_by_hand(url):
     head, found, rest = (url or "").partition("://")
     host = re.match(r"[^/?#]*", rest)[0] if found else ""
