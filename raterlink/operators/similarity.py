@@ -41,17 +41,21 @@ def co_ratings(train: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
-def _pair_stats(co: DataFrame) -> DataFrame:
-    """Cosine and overlap from rows (user_a, user_b, rating_a, rating_b)."""
-    agg = co.groupBy("user_a", "user_b").agg(
+def _pair_sums(co: DataFrame) -> DataFrame:
+    """What cosine and overlap need, from rows (user_a, user_b, rating_a, rating_b)."""
+    return co.groupBy("user_a", "user_b").agg(
         F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot"),
         F.sum(F.col("rating_a") * F.col("rating_a")).alias("na"),
         F.sum(F.col("rating_b") * F.col("rating_b")).alias("nb"),
         F.count(F.lit(1)).alias("n_common"),
     )
+
+
+def cosine(sums: DataFrame) -> DataFrame:
+    """user_a, user_b, similarity, n_common from the sums of each pair."""
     denom = F.sqrt("na") * F.sqrt("nb")
     sim = F.when(denom == 0, F.lit(0.0)).otherwise(F.col("dot") / denom)
-    return agg.select("user_a", "user_b", sim.alias("similarity"), "n_common")
+    return sums.select("user_a", "user_b", sim.alias("similarity"), "n_common")
 
 
 def prefix_entries(train: DataFrame, min_common: int) -> DataFrame:
@@ -121,25 +125,35 @@ def verify_pairs(train: DataFrame, cands: DataFrame) -> DataFrame:
         F.when(x_is_a, F.col("r_x")).otherwise(F.col("r_y")).alias("rating_a"),
         F.when(x_is_a, F.col("r_y")).otherwise(F.col("r_x")).alias("rating_b"),
     )
-    return _pair_stats(co)
+    return _pair_sums(co)
 
 
-def user_similarity(
+def pair_sums(
     train: DataFrame,
     min_common: int = MIN_COMMON,
     block_size: int = DEFAULT_BLOCK,
     targets: DataFrame | None = None,
 ) -> DataFrame:
-    """user_a < user_b, similarity, n_common for pairs with n_common >= min_common.
+    """user_a < user_b, dot, na, nb, n_common for pairs with n_common >= min_common.
 
     ``targets`` (distinct user_id) spares the work for pairs without any of
     these users; with ``min_common`` 1 it has no effect.
     """
     if min_common <= 1:
-        stats = _pair_stats(co_ratings(train, block_size))
+        sums = _pair_sums(co_ratings(train, block_size))
     else:
-        stats = verify_pairs(train, candidate_pairs(train, min_common, block_size, targets))
-    return stats.where(F.col("n_common") >= min_common)
+        sums = verify_pairs(train, candidate_pairs(train, min_common, block_size, targets))
+    return sums.where(F.col("n_common") >= min_common)
+
+
+def user_similarity(
+    train: DataFrame,
+    min_common: int = MIN_COMMON,
+    block_size: int = DEFAULT_BLOCK,
+    targets: DataFrame | None = None,
+) -> DataFrame:
+    """user_a, user_b, similarity, n_common of the pairs that ``pair_sums`` gives."""
+    return cosine(pair_sums(train, min_common, block_size, targets))
 
 
 def symmetric_similarity(sim: DataFrame) -> DataFrame:
@@ -161,16 +175,20 @@ def symmetric_similarity(sim: DataFrame) -> DataFrame:
     return sim.select(F.inline(both))
 
 
-def top_neighbors(sim: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """Per user the k most similar users (similarity descending, then lower id).
+def nearest(edges: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """The k most similar neighbours of each user (similarity descending, then lower id).
 
     The row_number filter plans as a per-user group limit, so each user keeps
     at most k rows before the final sort.
     """
     order = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), F.col("neighbor_id").asc())
     return (
-        symmetric_similarity(sim)
-        .withColumn("rank", F.row_number().over(order))
+        edges.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("user_id", "neighbor_id", "rank", "similarity", "n_common")
     )
+
+
+def top_neighbors(sim: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """Per user the k most similar users, each pair serving both."""
+    return nearest(symmetric_similarity(sim), k)

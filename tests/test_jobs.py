@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raterlink.operators import clean, lines, updates
 from raterlink.operators.indexing import dense_index, running_sum
 from raterlink.operators.running import prefix_max_before
-from raterlink.plans import als_queries, factor_jobs, neighbor_queries, report_queries
+from raterlink.plans import als_queries, delivered_jobs, factor_jobs, neighbor_queries, report_queries
 from raterlink.sources import tables
 from raterlink.streaming import jobs
 
@@ -34,6 +34,7 @@ def _same(a, b):
 
 STREAMS = [
     (jobs.run_ratings_ingest_stream, jobs.current_ratings_view, report_queries.dedupe_ratings),
+    (jobs.run_ratings_ingest_stream, jobs.current_user_means_view, report_queries.current_user_means),
     (jobs.run_hourly_counts_stream, jobs.hourly_counts_view, report_queries.hourly_product_counts),
     (jobs.run_daily_top_stream, jobs.daily_top_view, report_queries.daily_top_products),
     (jobs.run_late_ratings_stream, jobs.late_ratings_view, report_queries.late_ratings),
@@ -56,10 +57,12 @@ def test_streams_agree_with_batch_after_a_restart(spark, data_dir, scratch_dir,
 def test_change_feed_stream_agrees_with_batch(spark, data_dir, scratch_dir):
     source = f"{scratch_dir}/rating_updates.parquet"
     spark.read.parquet(f"{data_dir}/odd/rating_updates.parquet").repartition(3).write.parquet(source)
-    jobs.run_updates_merge_stream(spark, source, f"{scratch_dir}/out", max_files=1)
     base = clean.current_ratings(tables.ratings(spark, f"{data_dir}/odd"))
+    jobs.run_updates_merge_stream(spark, source, base, f"{scratch_dir}/out", max_files=1)
     merged = updates.merge_updates(base, updates.winning_updates(spark.read.parquet(source)))
-    _same(jobs.merged_view(spark, base, f"{scratch_dir}/out"), merged)
+    _same(jobs.merged_view(spark, f"{scratch_dir}/out"), merged)
+    invalid = spark.read.parquet(f"{scratch_dir}/out/quarantine").drop("batch_id").distinct()
+    _same(invalid, updates.invalid_updates(spark.read.parquet(source)))
 
 
 RATING_FILE = ["1,10,4.0,5", "2,10,3", "1,20,4d", "1,20,1e0\r", "userId,productId,rating,timestamp", "1,10,2.5"]
@@ -99,6 +102,16 @@ def test_matrix_shapes(spark):
     assert sorted(map(tuple, found)) == [("m", 3, 3, 2, 3, 1, 1), ("n", 1, 1, 0, 0, 1, 1)]
 
 
+def test_cells_that_are_no_numbers_do_not_spoil_a_matrix(spark):
+    # Lines made up for the test.
+    rows = [("m", 1, "1.0,NaN,4d"), ("m", 2, " 2 ,0.0,Infinity\r"), ("m", 3, "x,,3.5")]
+    table = spark.createDataFrame(rows, "file_name string, row_no long, line string")
+    cells = {(r.row_no, r.col_no): r.rating for r in lines.matrix_cells(table).collect()}
+    assert cells == {(1, 1): 1.0, (2, 1): 2.0, (3, 3): 3.5}
+    best = delivered_jobs.als_matrix_recommendations(table).collect()
+    assert sorted(r.row_no for r in best) == [1, 2, 3]
+
+
 def _solve(matrix, iterations, start):
     """Zero-filled alternating least squares on a dense matrix."""
     n, m = matrix.shape
