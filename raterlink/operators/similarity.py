@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raterlink.config import MIN_COMMON, NEIGHBORS
-from raterlink.operators.pairs import DEFAULT_BLOCK, pairs_within_groups
+from raterlink.operators.pairs import DEFAULT_BLOCK, pairs_with_targets, pairs_within_groups
 
 
 def co_ratings(train: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -88,11 +88,7 @@ def candidate_pairs(
     if targets is None:
         pairs = pairs_within_groups(pre, "product_id", "user_id", ["n_user"], block_size)
     else:
-        marked = pre.join(targets.select("user_id", F.lit(True).alias("target")), "user_id", "left")
-        wanted = marked.withColumn("target", F.col("target").isNotNull())
-        pairs = pairs_within_groups(wanted, "product_id", "user_id", ["n_user", "target"], block_size).where(
-            "target_a or target_b"
-        )
+        pairs = pairs_with_targets(pre, targets, "product_id", "user_id", ["n_user"], block_size)
     return pairs.select(
         F.col("user_id_a").alias("user_a"),
         F.col("user_id_b").alias("user_b"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from raterlink.operators import clean, similarity
 from raterlink.operators.blocked_topk import best_columns
 from raterlink.operators.indexing import dense_index
-from raterlink.operators.pairs import pairs_within_groups
+from raterlink.operators.pairs import pairs_with_targets, pairs_within_groups
 from raterlink.operators.running import prefix_max_before
 
 
@@ -139,3 +139,12 @@ def test_running_max_before(spark):
         before = [w for kk, w in rows if kk < k]
         want.add((k, v, max(before) if before else None))
     assert got == want
+
+
+def test_pairs_with_targets(spark):
+    rows = [(g, m, m * 10) for g in range(3) for m in range(g * 17 + 5)]
+    df = spark.createDataFrame(rows, "g long, m long, v long")
+    targets = spark.createDataFrame([(2,), (7,), (30,), (99,)], "m long")
+    got = {tuple(r) for r in pairs_with_targets(df, targets, "g", "m", ["v"], block_size=4).collect()}
+    pairs = {(g, a, b, 10 * a, 10 * b) for g in range(3) for b in range(g * 17 + 5) for a in range(b)}
+    assert got == {p for p in pairs if {p[1], p[2]} & {2, 7, 30}}
