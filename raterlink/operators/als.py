@@ -38,8 +38,10 @@ from raterlink.config import (
     INIT_ID_MULT,
     INIT_MOD,
     checkpoint_dir,
+    discard,
     materialize,
 )
+from raterlink.operators.als_passes import MOST_PRODUCTS, fit_by_passes
 
 
 def fcols(rank: int, prefix: str = "f") -> list[str]:
@@ -184,9 +186,13 @@ def fit(
     rank: int = ALS_RANK,
     reg: float = ALS_REG,
     iterations: int = ALS_ITERATIONS,
+    most_products: int = MOST_PRODUCTS,
 ) -> AlsModel:
     """Alternate ``iterations`` times from the given column factors.
 
+    With at most ``most_products`` columns each iteration is one pass over ratings
+    stored by row (``als_passes``); with more, its two steps are joins.
+
     ``cells`` (g, u, i, r) may omit zero cells; ``row_keys`` (g, u) and
     ``col_keys`` (g, i) list every row and column of each matrix, so all-zero
     rows and columns keep their place in the shape.  The all-cell training
@@ -203,6 +209,11 @@ def fit(
         .join(nonzero.groupBy("g").agg(F.sum(F.col("r") * F.col("r")).alias("sum_r2")), "g", "left")
         .select("g", "n_users", "n_items", F.coalesce("sum_r2", F.lit(0.0)).alias("sum_r2"))
     )
+    if iterations and 0 < col_keys.count() <= most_products:
+        squares = {row["g"]: row["sum_r2"] for row in counts.select("g", "sum_r2").collect()}
+        users, items, curve = fit_by_passes(nonzero, row_keys, init_items, squares, rank, reg, iterations)
+        discard(nonzero, row_keys, col_keys)
+        return AlsModel(users=users, items=items, curve=curve, counts=counts, rank=rank)
     items = _checkpoint(init_items.select("g", "i", *fcols(rank)))
     item_stats = _checkpoint(gram_stats(items, rank, reg))
     users = None

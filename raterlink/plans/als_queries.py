@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from raterlink.config import ALS_ITERATIONS, ALS_PENALTY, ALS_RANK, ALS_REG
 from raterlink.operators import als, clean, neighborhood
-from raterlink.operators.blocked_topk import best_columns
+from raterlink.operators.longest_first import best_products
 from raterlink.sources import tables
 
 
@@ -119,10 +119,8 @@ def als_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend(model, clean_ratings: DataFrame, penalty=ALS_PENALTY, k: int = 1) -> DataFrame:
     """Per user the best product by score minus ``penalty`` on rated cells (None: excluded)."""
-    rated = clean.rated_mask(clean_ratings).select(
-        F.lit(0).cast("long").alias("g"), F.col("user_id").alias("u"), F.col("product_id").alias("i")
-    )
-    best = best_columns(model.users, model.items, model.rank, k=k, rated=rated, penalty=penalty)
+    rated = clean.rated_mask(clean_ratings).select(F.col("user_id").alias("u"), F.col("product_id").alias("i"))
+    best = best_products(model.users, model.items, model.rank, k=k, rated=rated, penalty=penalty)
     return best.select(F.col("u").alias("user_id"), F.col("i").alias("product_id"), "score")
 
 
