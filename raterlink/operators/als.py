@@ -67,10 +67,15 @@ def _gram_partials(rank: int):
     f = fcols(rank)
 
     def run(batches):
+        sums = {}
         for pdf in batches:
             for g, sub in pdf.groupby("g", sort=False):
                 x = sub[f].to_numpy(dtype=np.float64)
-                yield pd.DataFrame({"g": [g], "n": [len(sub)], "m": [(x.T @ x).reshape(-1)]})
+                n, m = sums.get(g, (0, 0.0))
+                sums[g] = (n + len(sub), m + x.T @ x)
+        if sums:
+            n, m = zip(*sums.values(), strict=True)
+            yield pd.DataFrame({"g": list(sums), "n": n, "m": [a.reshape(-1) for a in m]})
 
     return run
 

@@ -124,14 +124,32 @@ def neighborhood_sweep(
     )
 
 
+def neighbor_ratings(neighbors: DataFrame, train: DataFrame, lists_at_once: int = 10_000) -> DataFrame:
+    """user_id, similarity, product_id, r_v: what each neighbour of a user rated.
+
+    A neighbour on very many lists would meet all of them in one task.  Its lists
+    are therefore dealt into parts of about ``lists_at_once``, and its ratings are
+    sent to each part.
+    """
+    part = F.pmod(F.xxhash64("user_id"), "parts").alias("part")
+    lists = neighbors.groupBy("neighbor_id").agg(F.ceil(F.count("*") / lists_at_once).alias("parts"))
+    heavy = lists.where("parts > 1")
+    near = neighbors.select("user_id", "neighbor_id", "similarity").join(heavy, "neighbor_id", "left")
+    dealt = near.withColumn("parts", F.coalesce("parts", F.lit(1))).select("user_id", "neighbor_id", "similarity", part)
+    rated = train.select(F.col("user_id").alias("neighbor_id"), "product_id", F.col("rating").alias("r_v"))
+    copies = rated.join(heavy, "neighbor_id", "left").select(
+        "neighbor_id", "product_id", "r_v",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part"),
+    )
+    return dealt.join(copies, ["neighbor_id", "part"]).select("user_id", "similarity", "product_id", "r_v")
+
+
 def candidate_scores(
     train: DataFrame, neighbors: DataFrame, k: int = NEIGHBORS, exclude_seen: bool = False
 ) -> DataFrame:
     """user_id, product_id, score, support for products rated by a neighbour."""
-    nb = neighbors.where(F.col("rank") <= k).select("user_id", "neighbor_id", "similarity")
-    rated = train.select(F.col("user_id").alias("neighbor_id"), "product_id", F.col("rating").alias("r_v"))
     sums = (
-        nb.join(rated, "neighbor_id")
+        neighbor_ratings(neighbors.where(F.col("rank") <= k), train)
         .groupBy("user_id", "product_id")
         .agg(
             F.sum(F.col("similarity") * F.col("r_v")).alias("num"),

@@ -46,6 +46,24 @@ RATINGS_INGEST_SQL = "WITH " + RATING_LINES_CTE + """
 SELECT user_id, product_id, rating, rated_at, file_name, line_no FROM current
 """
 
+STRICT_INGEST_SQL = "WITH " + RATING_LINES_CTE + """,
+files AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind NOT IN ('header', 'valid')) AS broken,
+         min(line_no) FILTER (WHERE kind NOT IN ('header', 'valid')) AS first_line_no,
+         arg_min(kind, line_no) FILTER (WHERE kind NOT IN ('header', 'valid')) AS reason
+  FROM k GROUP BY file_name
+),
+loaded AS (
+  SELECT file_name, count(*) AS loaded FROM (
+    SELECT file_name,
+           row_number() OVER (PARTITION BY user_id, product_id ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM valid JOIN files USING (file_name) WHERE broken / lines <= 0.005
+  ) r WHERE rn = 1 GROUP BY file_name
+)
+SELECT file_name, lines, broken, broken / lines <= 0.005 AS accepted, first_line_no, reason, coalesce(loaded, 0) AS loaded
+FROM files LEFT JOIN loaded USING (file_name)
+"""
+
 RATINGS_QUALITY_REPORT_SQL = "WITH " + RATING_LINES_CTE + """
 SELECT file_name, count(*) AS lines,
        count(*) FILTER (WHERE kind = 'header') AS headers,

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from raterlink.operators import clean, similarity
+from raterlink.operators import clean, neighborhood, similarity
 from raterlink.operators.blocked_topk import best_columns
 from raterlink.operators.indexing import dense_index
 from raterlink.operators.pairs import pairs_with_targets, pairs_within_groups
@@ -148,3 +148,21 @@ def test_pairs_with_targets(spark):
     got = {tuple(r) for r in pairs_with_targets(df, targets, "g", "m", ["v"], block_size=4).collect()}
     pairs = {(g, a, b, 10 * a, 10 * b) for g in range(3) for b in range(g * 17 + 5) for a in range(b)}
     assert got == {p for p in pairs if {p[1], p[2]} & {2, 7, 30}}
+
+
+def test_a_neighbour_of_everyone_is_dealt_over_tasks(spark):
+    near = [(u, v, 1.0) for u in range(4000) for v in {-1, u // 4}]
+    neighbors = spark.createDataFrame(near, "user_id long, neighbor_id long, similarity double")
+    train = spark.createDataFrame([(v, p, float(p)) for v in range(-1, 1000) for p in range(3)],
+                                  "user_id long, product_id long, rating double")
+    met = neighborhood.neighbor_ratings(neighbors, train, lists_at_once=100).select("user_id", "product_id", "r_v")
+    assert sorted(map(tuple, met.collect())) == sorted((u, p, float(p)) for u, _, _ in near for p in range(3))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = neighborhood.neighbor_ratings(neighbors, train, lists_at_once=100)
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 3 * np.median(sizes)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
