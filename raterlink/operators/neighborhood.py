@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raterlink.config import NEIGHBORS, SWEEP_KS, TOP_N
+from raterlink.config import NEIGHBORS, SWEEP_KS, TOP_N, materialize
 
 
 def user_means(train: DataFrame) -> DataFrame:
@@ -131,10 +131,11 @@ def neighbor_ratings(neighbors: DataFrame, train: DataFrame, lists_at_once: int
     are therefore dealt into parts of about ``lists_at_once``, and its ratings are
     sent to each part.
     """
+    neighbors = materialize(neighbors.select("user_id", "neighbor_id", "similarity"), "neighbors")
     part = F.pmod(F.xxhash64("user_id"), "parts").alias("part")
     lists = neighbors.groupBy("neighbor_id").agg(F.ceil(F.count("*") / lists_at_once).alias("parts"))
-    heavy = lists.where("parts > 1")
-    near = neighbors.select("user_id", "neighbor_id", "similarity").join(heavy, "neighbor_id", "left")
+    heavy = materialize(lists.where("parts > 1"), "heavy_neighbors")  # written, so that Spark sees how few they are
+    near = neighbors.join(heavy, "neighbor_id", "left")
     dealt = near.withColumn("parts", F.coalesce("parts", F.lit(1))).select("user_id", "neighbor_id", "similarity", part)
     rated = train.select(F.col("user_id").alias("neighbor_id"), "product_id", F.col("rating").alias("r_v"))
     copies = rated.join(heavy, "neighbor_id", "left").select(
