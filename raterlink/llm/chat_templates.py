@@ -183,7 +183,10 @@ def _block(tokens: list[str], ends: tuple[str, ...]) -> tuple[Render, str]:
 @functools.lru_cache(maxsize=16)
 def compile_template(source: str) -> Callable[[dict], Iterator[Fragment]]:
     """A function from names and their values to rendered ``(text, learned)`` fragments."""
-    render, _ = _block(re.split(r"(\{\{.*?\}\}|\{%.*?%\})", source, flags=re.DOTALL), ())
+    tokens = re.split(r"(\{\{.*?\}\}|\{%.*?%\})", source, flags=re.DOTALL)
+    if unclosed := next((text for text in tokens[::2] if re.search(r"\{[{%]", text)), None):
+        raise TemplateError(f"unclosed tag: {unclosed}")
+    render, _ = _block(tokens, ())
     return lambda scope: render(scope, False)
 
 

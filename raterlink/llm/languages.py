@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raterlink.llm.row_ids import documents_of, hold_documents
+
 UNKNOWN = "und"
 _LEVEL = 6
 
@@ -26,18 +28,23 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """A dictionary of raw text for each non-null ``lang``, from at most this many texts and bytes.
 
-    The texts are those with the smallest hash of their words, so they do not
-    depend on the order of the rows.  A text longer than its share is cut: the
+    The texts are the different ones with the smallest hashes, so they do not
+    depend on the order of the rows, nor on how often a text is repeated.  A text longer than its share is cut: the
     sample is bounded, predictions are not.  The result is a few hundred
     kilobytes, however many rows are labelled.
     """
     share = bytes_per_language // 20
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (
+    texts = (
         labelled.where("lang is not null and text rlike '\\\\p{L}'")
         .select(F.col("lang").cast("string"), F.lower(F.substring("text", 1, share)).alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= texts_per_language)
+        .withColumn("hash", F.xxhash64("text"))
+    )
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    first = texts.select("lang", "hash").distinct().withColumn("place", order).where(F.col("place") <= texts_per_language)
+    rows = (
+        texts.join(F.broadcast(first), ["lang", "hash"])  # a bounded number of texts for each language
+        .groupBy("lang", "place")
+        .agg(F.min("text").alias("text"))
         .orderBy("lang", "place")
         .collect()
     )
@@ -81,12 +88,13 @@ def keep_identified(docs: DataFrame, samples: dict[str, bytes], least_margin: fl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(samples)
         for batch in batches:
-            found = map(model.predict, batch.column("text").to_pylist())
+            found = map(model.predict, batch.column(0).field("text").to_pylist())
             yield batch.filter(
                 pa.array([language != UNKNOWN and score >= least_margin for language, score in found], pa.bool_())
             )
 
-    return docs.mapInArrow(run, docs.schema)
+    held = hold_documents(docs)
+    return documents_of(held.mapInArrow(run, held.schema))
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin: float = 0.005) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raterlink.config import materialize
-from raterlink.llm.row_ids import with_row_ids
+from raterlink.llm.row_ids import documents_of, with_row_ids
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -90,6 +90,7 @@ def _covered(found: Column) -> Column:
 def document_counts(docs: DataFrame, least_words: int = 50, most_repeated_percent: int = 50) -> DataFrame:
     """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed``.
 
+    These take the place of columns of the same names.
     Counts are over the whole text; a null text has no words.  ``base_failed`` is
     true for fewer than ``least_words`` words, or more than this percentage of
     them in repeated three-word windows.
@@ -191,8 +192,8 @@ def judge_documents(
 def clean_documents(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """The kept documents without their boilerplate lines; all columns stay."""
     rows = with_row_ids(docs)
-    judged = judge_documents(rows.select(F.col("_row").alias("doc_id"), "text", host), host, **limits)
+    judged = judge_documents(rows.select(F.col("_row").alias("doc_id"), "doc.text", F.col("doc")[host].alias(host)), host, **limits)
     verdicts = judged.where("kept").select(F.col("doc_id").alias("_row"), F.col("boilerplate").alias("_boilerplate"))
-    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_boilerplate", line_hash(line)))
-    cleaned = F.when(F.col("_boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return rows.join(verdicts, "_row").withColumn("text", cleaned).select(*docs.columns)
+    lines = F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("_boilerplate", line_hash(line)))
+    cleaned = F.when(F.col("_boilerplate").isNull(), F.col("doc.text")).otherwise(F.array_join(lines, "\n"))
+    return documents_of(rows.join(verdicts, "_row"), cleaned)

@@ -64,14 +64,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def spread_trust(
+    links: DataFrame, seeds: DataFrame, iterations: int = 200, damping: float = 0.85, settled: float = 1e-4
+) -> DataFrame:
     """``host, trust, distrust, exposure`` for every host that some reaches.
 
     ``seeds`` has ``host`` and ``verdict`` (allow or block).  Each host passes on
     ``damping`` of its score, shared out by number of links: trust along them,
     distrust against them.  A host without such links passes on nothing.
     Exposure also runs against the links, but each host takes the mean over its
-    own links of ``damping`` of the targets' scores.
+    own links of ``damping`` of the targets' scores.  Scores only grow from one
+    iteration to the next; they have settled once all of them together grow by less
+    than ``settled``.
     """
     flow = lambda kind, giver, host, whole: F.struct(
         F.lit(kind).alias("kind"), F.col(giver).alias("giver"), F.col(host).alias("host"), F.col(whole).alias("whole"), "links"
@@ -93,12 +97,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, iterations: int = 10, dampi
     kinds = F.when(F.col("verdict") == "block", F.array(F.lit("block"), F.lit("expose"))).otherwise(F.array("verdict"))
     start = seeds.select(F.explode(kinds).alias("kind"), "host", F.lit(1 - damping).alias("score"))
     scores = start = materialize(start, "seeds")
+    whole = 0.0
     for _ in range(iterations if not flows.isEmpty() else 0):
         passed = flows.join(scores.withColumnRenamed("host", "giver"), ["kind", "giver"])
         both = passed.select("kind", "host", (F.col("part") * F.col("score")).alias("score")).unionByName(start)
         old, scores = scores, materialize(both.groupBy("kind", "host").agg(F.sum("score").alias("score")), "trust")
         if old is not start:
             discard(old)
+        before, whole = whole, scores.agg(F.sum("score")).first()[0] or 0.0
+        if whole - before < settled:
+            break
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return scores.groupBy("host").agg(
         of("allow").alias("trust"), of("block").alias("distrust"), of("expose").alias("exposure")

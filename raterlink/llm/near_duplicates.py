@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from raterlink.config import materialize
 from raterlink.llm.components import connected_components
-from raterlink.llm.row_ids import with_row_ids
+from raterlink.llm.row_ids import documents_of, with_row_ids
 
 _LEAF = 512
 _SHORT_RUN = 16
@@ -189,6 +189,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     Where rows repeat, or have a null or the same doc_id, any one row stays.
     """
     rows = with_row_ids(docs)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, radius)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "doc.text"), shingle_words, radius)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return documents_of(rows.join(kept, "_row", "left_semi"))

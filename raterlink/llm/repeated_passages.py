@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raterlink.config import materialize
-from raterlink.llm.row_ids import with_row_ids
+from raterlink.llm.row_ids import documents_of, with_row_ids
 from raterlink.llm.word_hashes import hash_runs, hash_words, smallest_in_window, split_words
 
 SEED_WORDS = 8
@@ -113,12 +113,12 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = with_row_ids(docs)
     cut = _parse(rows, window).where("n_removed > 0").select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept"))
     joined = rows.join(cut, "_row", "left").where("_kept is null or _kept != ''")
-    return joined.withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+    return documents_of(joined, F.coalesce("_kept", "doc.text"))
 
 
 def _parse(docs: DataFrame, window: int) -> DataFrame:
     """The result of ``remove_repeated_passages`` with ``row``, the number of each row in ``_row``."""
-    docs = docs.select(F.col("_row").alias("row"), F.col("text").cast("string"), F.col("doc_id").cast("long"))
+    docs = docs.select(F.col("_row").alias("row"), F.col("doc.text").cast("string").alias("text"), F.col("doc.doc_id").cast("long").alias("doc_id"))
     digests = materialize(
         docs.mapInArrow(
             lambda batches: _digest(batches, window),

@@ -121,6 +121,14 @@ def test_urls_and_rules(spark):
         assert row.verdict == (verdict or "allow")
 
 
+def test_distrust_goes_on_until_it_has_settled(spark):
+    """A chain of hosts that leads to a blocked one."""
+    links = spark.createDataFrame([(f"h{i}", f"h{i - 1}", 1) for i in range(1, 41)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", "block")], "host string, verdict string")
+    found = {row.host: row.distrust for row in spread_trust(links, seeds).collect()}
+    assert all(abs(found[f"h{i}"] - 0.15 * 0.85**i) < 1e-9 for i in range(41))
+
+
 def test_trust_matches_matrix_powers_and_decides(spark):
     link = lambda *targets: "".join(f'<a class=x HREF="{t}">x</a>' for t in targets)
     html = {"good.org": link("https://Friend.test/a", "/own", "//both.test"), "friend.test": link("http://far.test/?q"),

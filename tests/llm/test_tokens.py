@@ -126,6 +126,6 @@ def test_template_language():
     assert render(source, ms=[{"n": 1}, {"n": 2, "t": "x"}, {"n": 0, "t": None}, {"n": 3}]) == "oneX-"
     assert render("a{{ upper('b' + 'c') }}{% if 1 == 2 %}no{% endif %}") == "aBC"
     for bad in ("{{ __import__('os') }}", "{{ m.__class__ }}", "{{ [x for x in y] }}", "{% if a %}", "{% while a %}",
-                "{{ a( }}", "{% endfor %}", "{{ m.f() }}"):
+                "{{ a( }}", "{% endfor %}", "{{ m.f() }}", "{{ abcd", "x {% if a", "{{ a }} {{ b }"):
         with pytest.raises(chat.TemplateError):
             chat.compile_template(bad)
