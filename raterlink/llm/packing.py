@@ -144,7 +144,20 @@ def _batch(sequences: list[Sequence], base: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, limits: Limits = Limits()) -> DataFrame:
+def _bearing(tokenizer: tiktoken.Encoding, ids: list[int], spans: list[dict] | None) -> np.ndarray:
+    """Which ids, and the end id after them, start inside a span of characters; the end id follows the last one."""
+    text, starts = tokenizer.decode_with_offsets(ids)
+    inside = np.zeros(len(text) + 1, np.int32)
+    for span in spans or []:
+        inside[span["start"]] += 1
+        inside[span["end"]] -= 1
+    learned = np.cumsum(inside)[:-1] > 0
+    return np.append(learned[np.array(starts, int)], learned[-1:].any())
+
+
+def pack_documents(
+    docs: DataFrame, ranks_path: str, end_id: int = 1, limits: Limits = Limits(), loss_spans: str | None = None
+) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id``, and pack them; one row for each piece.
 
     ``doc_id``, ``start`` and ``length`` say which of the document's ``doc_tokens``
@@ -152,6 +165,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, limits: Li
     ``sequence_id`` and ``offset`` say where it lies.  All tokens of a document
     bear loss but its first, which nothing predicts.  A null or empty text is
     just the end id.  Repeated rows are packed as often as they occur.
+
+    With instruction data only part of a text is to be learned.  ``loss_spans`` names
+    a column that lists these parts as ``start, end`` in characters; the others
+    count towards the limit on tokens only.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +176,18 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, limits: Li
         base = TaskContext.get().partitionId() << 33
         done: list[Sequence] = []
         for batch in batches:
-            for key, text in zip(*batch.columns, strict=True):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+            for key, text, *spans in zip(*batch.columns, strict=True):
+                plain = tokenizer.encode_ordinary(text.as_py() or "")
+                ids = np.array([*plain, end_id], "<u4")
                 bears_loss = np.arange(len(ids)) > 0
+                if spans:
+                    bears_loss &= _bearing(tokenizer, plain, spans[0].as_py())
                 done += packer.add(Segment(key.as_py(), ids, bears_loss, 0, len(ids)))
                 if len(done) > 500:
                     yield _batch(done, base)
                     done = []
         yield _batch(done + list(packer.finish()), base)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _PIECES)
+    columns = [F.col("doc_id").cast("long"), F.col("text").cast("string")]
+    spans = [F.col(loss_spans).alias("spans")] if loss_spans else []
+    return docs.select(*columns, *spans).mapInArrow(run, _PIECES)

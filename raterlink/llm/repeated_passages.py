@@ -1,18 +1,14 @@
 """Removal of long passages that occur more than once in a corpus.
 
-The corpus is parsed against itself in the manner of relative Lempel-Ziv: its
-documents are the reference blocks, an index of sampled word runs ("seeds")
-says where a factor can start, and a factor is a stretch of a document that is
-also found elsewhere.  Factors of at least ``window`` words are removed, every
-copy of them.
+A passage repeats if one of its windows of ``window`` words also starts anywhere
+else, in the same document or another.  Counting every window would move the
+corpus many times over, so candidates are found first:
 
 * Each window's seed is its run of ``SEED_WORDS`` words with the smallest hash,
-  so equal windows have equal seeds and about one run in fifteen is indexed.
-* Only windows whose seed occurs twice can be part of a factor.  Their hashes
-  are counted over the corpus; a document is then covered greedily by factors,
-  and since each window near a factor's boundary is looked up by itself, a
-  passage that ends one factor and starts the next is covered as well.
-* Documents with the same words are parsed once and counted as copies.
+  so equal windows have equal seeds and about one run in fifteen is a seed.
+* Only windows whose seed occurs twice can repeat.  Their hashes are counted over
+  the corpus, and every word that a repeated window covers is removed.
+* Documents with the same words are read once and counted as copies.
 
 Windows are compared by 64-bit hashes of all their words.
 """

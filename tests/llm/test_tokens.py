@@ -99,6 +99,32 @@ def test_packing_respects_every_limit():
         assert sum(int(s.bears_loss.sum()) for s in x.segments) <= 40
 
 
+def test_only_what_is_to_be_learned_counts_as_loss(spark):
+    """Formatted conversations under a limit on loss-bearing tokens that binds before the one on tokens."""
+    # Turns made up for the test.
+    rows = [(c, n, role, f"{role} é🙂 {c} " * 12) for c in range(40) for n, role in enumerate(["user", "assistant"] * 2)]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    limits = Limits(tokens=2048, loss_tokens=300)
+    docs = formatted.withColumnsRenamed({"conv_id": "doc_id", "formatted": "text"})
+    pieces = pack_documents(docs, ranks, limits=limits, loss_spans="loss_spans").collect()
+    loss, tokens = {}, {}
+    for piece in pieces:
+        loss[piece.sequence_id] = loss.get(piece.sequence_id, 0) + piece.loss_tokens
+        tokens[piece.sequence_id] = tokens.get(piece.sequence_id, 0) + piece.length
+    assert 250 < max(loss.values()) <= 300 and max(tokens.values()) < 2048
+    tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
+    learned = 0
+    for row in docs.collect():
+        at = 0
+        for token in tokenizer.encode_ordinary(row.text):
+            piece = tokenizer.decode_bytes([token])
+            start = len(row.text.encode()[:at].decode(errors="ignore"))
+            learned += any(span.start <= start < span.end for span in row.loss_spans)
+            at += len(piece)
+    assert sum(loss.values()) == learned
+
+
 def test_conversations_read_back_exactly(spark):
     # Turns made up for the test, with texts that imitate control strings.
     conversations = {
