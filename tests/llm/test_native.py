@@ -1,9 +1,12 @@
+import functools
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from raterlink.llm.languages import identify_languages, learn_languages
@@ -186,9 +189,22 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shard_documents(docs.limit(0), 8).count() == 0
 
 
-def anchors_by_hand(text):
-    """Every run of five words whose smallest single-word hash is at an end, by its words."""
-    return re.findall(r"[^\x20\x09-\x0D]{1,12}", text or "")
+def fingerprint_by_hand(text):
+    """Runs of five words whose smallest single-word hash is at an end, the low ones or at least 64."""
+    signed = lambda value: value - (1 << 64) * (value >> 63)
+    words = re.findall(r"[\u4e00-\u9fff\u30a0-\u30ff]|[^\x20\x09-\x0D\u4e00-\u9fff\u30a0-\u30ff]{1,12}", text or "")
+    hashes = [signed(xxhash.xxh64_intdigest(word.encode(), 42)) for word in words]
+
+    def together(run):
+        return functools.reduce(lambda seed, h: xxhash.xxh64_intdigest(struct.pack("<q", h), seed), run, 42) % 2**32
+
+    runs = [(hashes[i : i + 5], i) for i in range(len(hashes) - 4)]
+    places = {}
+    for run, i in runs if len(hashes) >= 5 else [(hashes, 0)] if hashes else []:
+        if len(run) < 5 or min(run[0], run[4]) <= min(run[1:4]):
+            places.setdefault(together(run), i)
+    low = sum(h < 2**29 for h in places)
+    return "".join(f"{h:08x}{places[h]:08x}" for h in sorted(places)[: max(64, low)])
 
 
 def test_fingerprints_follow_edits(spark):
@@ -204,8 +220,7 @@ def test_fingerprints_follow_edits(spark):
     for column in ("edited", "moved", "other"):
         docs = with_likeness(docs, "text_print", f"{column}_print", column + "_like")
     for row in docs.collect():
-        assert row.text_print == "" if not anchors_by_hand(row.text) else len(row.text_print) % 16 == 0
-        assert len(row.text_print) <= 64 * 16
+        assert row.text_print == fingerprint_by_hand(row.text)
         if row.doc_id < len(TEXTS):
             assert row.edited_like == 1 and row.text_print == row.edited_print
         else:
@@ -224,6 +239,23 @@ def test_likeness_survives_insertions_inside_a_text(spark):
     assert min(likeness) > 0.8
 
 
+def test_a_passage_marks_texts_of_any_length(spark):
+    """Two texts of 20,000 words that share 400 have anchors in common."""
+    rng = np.random.default_rng(8)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 50_000, n)]
+    shared = [make(400) for _ in range(10)]
+    rows = [(" ".join(make(9000) + x + make(11_000)), " ".join(make(16_000) + x + make(4000))) for x in shared]
+    docs = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "text string, other string")), "other", "other_print")
+    assert all(row.like > 0 for row in with_likeness(docs, "fingerprint", "other_print", "like").collect())
+
+
+def test_an_insertion_leaves_texts_without_spaces_alike(spark):
+    rng = np.random.default_rng(9)
+    text = "".join(chr(0x4E00 + c) for c in rng.integers(0, 3000, 800))
+    docs = with_fingerprint(with_fingerprint(spark.createDataFrame([(text, "新" + text)], "text string, other string")), "other", "other_print")
+    assert with_likeness(docs, "fingerprint", "other_print", "like").first()["like"] > 0.9
+
+
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
