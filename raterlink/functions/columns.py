@@ -23,14 +23,5 @@ def is_train(user_col: str = "user_id", product_col: str = "product_id") -> Colu
     return split_key(user_col, product_col) < F.lit(TRAIN_MD5_BOUND)
 
 
-def latest_rating_order() -> Column:
-    """Ordering key of a rating row: seq, then rated_at (null earliest), then rating."""
-    return F.struct(
-        F.col("seq").alias("seq"),
-        F.coalesce(F.col("rated_at"), earliest()).alias("rated_key"),
-        F.col("rating").alias("rating"),
-    )
-
-
 def trimmed_lower(col: Column) -> Column:
     return F.lower(F.trim(col))

@@ -7,6 +7,8 @@ single task beyond one pair or one catalog id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,16 @@ def split_ratings(clean: DataFrame) -> DataFrame:
     )
 
 
+def split_by_weights(clean: DataFrame, weights: Sequence[int] = (7, 3), seed: int = 1) -> DataFrame:
+    """``clean`` with ``part``: 0, 1, ... in the proportions of ``weights``.
+
+    The part follows from the seed and the two ids alone, like ``split_ratings``.
+    """
+    digits = F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "product_id")), 1, 8)
+    bounds = [f"{2**32 * sum(weights[: n + 1]) // sum(weights):08x}" for n in range(len(weights) - 1)]
+    return clean.withColumn("part", sum((F.when(digits >= bound, 1).otherwise(0) for bound in bounds), F.lit(0)))
+
+
 def train_part(clean: DataFrame) -> DataFrame:
     return clean.where(is_train()).select("user_id", "product_id", "rating")
 

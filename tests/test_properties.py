@@ -166,3 +166,13 @@ def test_a_neighbour_of_everyone_is_dealt_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_split_by_weights(spark):
+    pairs = spark.range(20_000).select(F.col("id").alias("user_id"), (F.col("id") % 97).alias("product_id"))
+    parts = clean.split_by_weights(pairs, (70, 15, 15), seed=4)
+    sizes = [n for _, n in sorted(map(tuple, parts.groupBy("part").count().collect()))]
+    assert np.allclose(np.array(sizes) / 20_000, [0.7, 0.15, 0.15], atol=0.02)
+    other = clean.split_by_weights(pairs.repartition(5), (70, 15, 15), seed=4)
+    assert other.exceptAll(parts).count() == 0
+    assert clean.split_by_weights(pairs, (70, 15, 15), seed=5).exceptAll(parts).count() > 5000
