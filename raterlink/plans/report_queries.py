@@ -81,8 +81,8 @@ def neighbor_coverage(spark: SparkSession, d: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, d: str) -> DataFrame:
     c = _clean(spark, d)
     train = clean.train_part(c)
-    nb = similarity.top_neighbors(similarity.user_similarity(train, MIN_COMMON), NEIGHBORS)
-    recs = neighborhood.recommend_top_n(neighborhood.candidate_scores(train, nb), TOP_N)
+    nb = similarity.nearest_users(train, MIN_COMMON, NEIGHBORS)
+    recs = neighborhood.best_candidates(train, nb, TOP_N)
     return reports.recommendation_coverage(c, recs)
 
 
