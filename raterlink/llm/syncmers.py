@@ -2,13 +2,12 @@
 
 A run of ``RUN_WORDS`` words is an anchor if the smallest of its words' hashes
 is at one of its ends.  That depends on the run alone, so an edit elsewhere
-leaves an anchor in place.  A fingerprint has the anchors whose hash is in the
-lowest eighth of all values, and their places, so it grows with the text and a
-passage of some hundred words leaves its mark in a text of any length.  A short
-text keeps its 64 smallest ones.  Two fingerprints are compared by the anchors that they
-share at the same distance, which is where one text continues the other.  What
-is put in or taken out changes the distance from there on, so there can be
-several.
+leaves an anchor in place.  Of any four runs in a row one is an anchor, and the
+first and the last run of a text always are, so every word lies in one.  A
+fingerprint has all anchors of its text and their places.  Two fingerprints are
+compared by the anchors that they share at the same distance, which is where one
+text continues the other.  What is put in or taken out changes the distance from
+there on, so there can be several.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_WORDS = 5
-LEAST_ANCHORS = 64
-KEPT_BELOW = 1 << 29  # of hashes below 2^32
 _DIGITS = 8
 _PLACE_BITS = 31
 # A word for this purpose: in scripts without spaces (Thai, Lao, Burmese, Khmer,
@@ -45,7 +42,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 
     def anchor(first: Column, i: Column) -> Column:
         rest = [F.get(hashes, i + n) for n in range(1, RUN_WORDS)]
-        at_an_end = F.least(first, rest[-1]) <= F.least(*rest[:-1])
+        at_an_end = (F.least(first, rest[-1]) <= F.least(*rest[:-1])) | (i == 0) | (i == F.size(hashes) - RUN_WORDS)
         return F.when(at_an_end, placed(F.xxhash64(first, *rest), i)).otherwise(F.lit(-1).cast("long"))
 
     runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - RUN_WORDS + 1, F.lit(0))), anchor)
@@ -57,51 +54,35 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     first = ordered.withColumn(
         "_runs", F.filter("_runs", lambda run, i: (i == 0) | (of(run) != F.coalesce(of(F.get("_runs", i - 1)), F.lit(-1))))
     )
-    low = F.size(F.filter("_runs", lambda run: of(run) < KEPT_BELOW))
-    digits = lambda value: F.lpad(F.hex(value), _DIGITS, "0")
-    parts = F.transform(
-        F.slice("_runs", 1, F.greatest(low, F.lit(LEAST_ANCHORS))),
-        lambda run: F.concat(digits(of(run)), digits(run.bitwiseAND((1 << _PLACE_BITS) - 1))),
-    )
+    whole = lambda run: F.shiftleft(of(run), 4 * _DIGITS).bitwiseOR(run.bitwiseAND((1 << _PLACE_BITS) - 1))
+    parts = F.transform("_runs", lambda run: F.lpad(F.hex(whole(run)), 2 * _DIGITS, "0"))
     return first.withColumn(name, F.lower(F.array_join(parts, ""))).drop("_runs")
 
 
-def _anchors(fingerprint: Column) -> Column:
-    """Hash and place of each anchor of a fingerprint, as one array of strings."""
-    return F.regexp_extract_all(fingerprint, F.lit(f".{{{2 * _DIGITS}}}"), F.lit(0))
-
-
 def with_likeness(pairs: DataFrame, a: str, b: str, name: str, slack: int = 8) -> DataFrame:
     """``pairs`` with the share (0 to 1) of anchors that two fingerprints have in common.
 
     Of the common anchors only those count whose distance between the two texts
     is within ``slack`` words of another's, or of the middle one.  The share is taken of
-    the anchors that both fingerprints would hold: those with low hashes, or the
-    smallest ones of both where these are few.  Two empty fingerprints are alike; a
-    null one is like nothing.
+    all anchors of both.  Two empty fingerprints are alike; a null one is like nothing.
     """
+    anchors = lambda column: F.regexp_extract_all(F.col(column), F.lit(f".{{{2 * _DIGITS}}}"), F.lit(0))
     hash_of = lambda x: F.substring(x, 1, _DIGITS)
-    place_of = lambda x: F.conv(F.substring(x, _DIGITS + 2, _DIGITS), 16, 10).cast("long")
-    marked = lambda column, side: F.transform(
-        _anchors(F.col(column)), lambda x: F.concat(hash_of(x), F.lit(side), F.substring(x, _DIGITS + 1, _DIGITS))
-    )
+    place_of = lambda x: F.conv(F.substring(x, _DIGITS + 1, _DIGITS), 16, 10).cast("long")
+    # an anchor of both texts comes twice in a row; the last digit says whose it is
+    marked = lambda column, side: F.transform(anchors(column), lambda x: F.concat(x, F.lit(side)))
     both = pairs.withColumn("_both", F.sort_array(F.concat(marked(a, "a"), marked(b, "b"))))
-    known = both.withColumn("_known", F.array_distinct(F.transform("_both", hash_of)))
-    low = F.size(F.filter("_known", lambda h: h < f"{KEPT_BELOW:08x}"))
-    union = known.withColumn("_known", F.slice("_known", 1, F.greatest(low, F.lit(LEAST_ANCHORS))))
-    # an anchor of both texts comes twice in a row, first from ``a``
+    signed = lambda x: F.when(F.endswith(x, F.lit("a")), place_of(x)).otherwise(-place_of(x))
     shifts = F.filter(
         F.transform(
             "_both",
             lambda x, i: F.when(
-                (hash_of(x) == hash_of(F.get("_both", i + 1))) & (hash_of(x) <= F.col("_last")),
-                place_of(x) - place_of(F.get("_both", i + 1)),
+                F.startswith(F.get("_both", i + 1), hash_of(x)), signed(x) + signed(F.get("_both", i + 1))
             ),
         ),
         lambda shift: shift.isNotNull(),
     )
-    last = union.withColumn("_last", F.get("_known", F.size("_known") - 1))
-    shifted = last.withColumns({"_all": F.size("_known"), "_shifts": F.sort_array(shifts)})
+    shifted = both.withColumn("_shifts", F.sort_array(shifts)).withColumn("_all", F.size("_both") - F.size("_shifts"))
     middle = F.get("_shifts", F.floor(F.size("_shifts") / 2).cast("int"))
     near = lambda shift, other: F.coalesce(F.abs(shift - other) <= slack, F.lit(False))
     together = F.size(
@@ -115,4 +96,4 @@ def with_likeness(pairs: DataFrame, a: str, b: str, name: str, slack: int = 8) -
     likeness = F.when(F.col(a).isNull() | F.col(b).isNull(), 0.0).when(F.col("_all") <= 0, 1.0).otherwise(
         together / F.col("_all")
     )
-    return shifted.withColumn(name, likeness).drop("_both", "_known", "_last", "_all", "_shifts")
+    return shifted.withColumn(name, likeness).drop("_both", "_all", "_shifts")

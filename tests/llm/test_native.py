@@ -190,7 +190,7 @@ def test_shards_are_even_and_keep_copies_together(spark):
 
 
 def fingerprint_by_hand(text):
-    """Runs of five words whose smallest single-word hash is at an end, the low ones or at least 64."""
+    """All runs of five words whose smallest single-word hash is at an end, and the first and last run."""
     signed = lambda value: value - (1 << 64) * (value >> 63)
     words = re.findall(r"[\u4e00-\u9fff\u30a0-\u30ff]|[^\x20\x09-\x0D\u4e00-\u9fff\u30a0-\u30ff]{1,12}", text or "")
     hashes = [signed(xxhash.xxh64_intdigest(word.encode(), 42)) for word in words]
@@ -201,10 +201,9 @@ def fingerprint_by_hand(text):
     runs = [(hashes[i : i + 5], i) for i in range(len(hashes) - 4)]
     places = {}
     for run, i in runs if len(hashes) >= 5 else [(hashes, 0)] if hashes else []:
-        if len(run) < 5 or min(run[0], run[4]) <= min(run[1:4]):
+        if len(run) < 5 or i in (0, len(hashes) - 5) or min(run[0], run[4]) <= min(run[1:4]):
             places.setdefault(together(run), i)
-    low = sum(h < 2**29 for h in places)
-    return "".join(f"{h:08x}{places[h]:08x}" for h in sorted(places)[: max(64, low)])
+    return "".join(f"{h:08x}{places[h]:08x}" for h in sorted(places))
 
 
 def test_fingerprints_follow_edits(spark):
@@ -227,6 +226,13 @@ def test_fingerprints_follow_edits(spark):
             assert row.edited_like > 0.4 and row.moved_like > 0.7 and row.other_like < 0.1
 
 
+def test_every_word_counts_in_a_fingerprint(spark):
+    words = [f"w{i}" for i in np.random.default_rng(10).integers(0, 5000, 600)]
+    texts = [" ".join(words)] + [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(len(words))]
+    found = with_fingerprint(frame(spark, texts))
+    assert found.select("fingerprint").distinct().count() == len(texts)
+
+
 def test_likeness_survives_insertions_inside_a_text(spark):
     rng = np.random.default_rng(7)
     make = lambda n: [f"w{i}" for i in rng.integers(0, 5000, n)]
