@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from raterlink.operators import clean, neighborhood, similarity
+from raterlink.operators import blocked_topk, clean, neighborhood, similarity
 from raterlink.operators.blocked_topk import best_columns
 from raterlink.operators.indexing import dense_index
 from raterlink.operators.pairs import pairs_with_targets, pairs_within_groups
@@ -122,6 +122,28 @@ def test_blocked_top_k_matches_numpy(spark):
     assert {(r.u, r.rank): r.i for r in got.collect()} == want
 
 
+def test_best_columns_of_many_equal_ones(spark):
+    """Whole numbers give many equal scores, which fall into several tiles."""
+    rng = np.random.default_rng(4)
+    p, q = rng.integers(-2, 3, (5, 3)).astype(float), rng.integers(-2, 3, (9000, 3)).astype(float)
+    factors = lambda x: {f"f{k}": x[:, k] for k in range(3)}
+    users = spark.createDataFrame(pd.DataFrame({"g": 0, "u": np.arange(5), **factors(p)}))
+    items = spark.createDataFrame(pd.DataFrame({"g": 0, "i": np.arange(9000), **factors(q)}))
+    best = np.argsort(-(p @ q.T), axis=1, kind="stable")[:, :20]
+    got = {(r.u, r.rank): r.i for r in best_columns(users, items, 3, k=20).collect()}
+    assert got == {(u, r + 1): best[u, r] for u in range(5) for r in range(20)}
+
+
+def test_rows_are_not_sent_once_for_every_few_columns(spark, monkeypatch):
+    def count(rows, cols):
+        return pd.DataFrame({"g": rows["g"], "u": rows["u"], "i": 0, "score": float(len(cols)), "ranked": 0.0})
+
+    monkeypatch.setattr(blocked_topk, "_kernel", lambda *_: count)
+    users = spark.range(3).selectExpr("0L as g", "id as u", "1D as f0")
+    items = spark.range(9000).selectExpr("0L as g", "id as i", "1D as f0")
+    assert [r.score for r in best_columns(users, items, 1, k=9).collect()] == [9000.0] * 3
+
+
 def test_dense_index_follows_order(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(101)], "id long, key long").repartition(5)
     got = {r.id: r.idx for r in dense_index(df, ["key"], "idx").collect()}
